@@ -144,18 +144,21 @@ def late_readings(readings: DataFrame, lateness_seconds: int = 120,
     """Readings more than ``lateness_seconds`` behind the event-time front of the feed.
 
     The front of a reading is the greatest ``event_time`` among readings with a smaller
-    offset.  It is a prefix maximum in offset order, computed without moving the feed
-    through one task: rows are range-partitioned into offset blocks, each block's
-    maximum is taken, an exclusive running maximum over the (few) block maxima gives each
-    block's incoming front, and a per-block running maximum finishes the prefix.
+    offset: a prefix maximum in offset order, computed without moving the feed through
+    one task.  Offsets are cut into contiguous blocks at approximate quantiles (a short
+    list of bounds on the driver); each block's maximum is taken, an exclusive running
+    maximum over the few block maxima gives each block's incoming front, and a running
+    maximum inside each block finishes the prefix.
     """
     spark = readings.sparkSession
     n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocked = (readings.select("offset", "sensor_id", "event_time")
-               .repartitionByRange(n_blocks, "offset")
-               .withColumn("_block", F.spark_partition_id()))
+    rows = readings.select("offset", "sensor_id", "event_time")
+    probs = [i / n_blocks for i in range(1, n_blocks)]
+    bounds = sorted(set(rows.approxQuantile("offset", probs, 0.25 / n_blocks))) if probs else []
+    blocked = rows.withColumn("_block", offset_block(F.col("offset"), bounds))
     block_max = blocked.groupBy("_block").agg(F.max("event_time").alias("_block_max"))
-    # One row per block: bounded by the number of blocks, so a single-partition window is fine.
+    # One row per block, bounded by the number of blocks: a single-partition window and a
+    # broadcast of that size are safe.
     incoming = block_max.select(
         "_block",
         F.max("_block_max").over(
@@ -163,14 +166,22 @@ def late_readings(readings: DataFrame, lateness_seconds: int = 120,
     within = Window.partitionBy("_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     fronts = (blocked.withColumn("_local", F.max("event_time").over(within))
               .join(F.broadcast(incoming), "_block")
-              .withColumn("front", _greatest_nullable(F.col("_local"), F.col("_incoming"))))
+              .withColumn("front", F.greatest(F.col("_local"), F.col("_incoming"))))
     lag = (F.unix_micros("front") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    return (fronts.where(F.col("event_time") < F.col("front") - F.expr(f"INTERVAL {lateness_seconds} SECONDS"))
-            .select("offset", "sensor_id", "event_time", "front", lag.alias("lag_seconds")))
-
-
-def _greatest_nullable(a: Column, b: Column) -> Column:
-    return F.greatest(a, b)  # greatest skips nulls; null only when both are null
+    late = F.col("event_time") < F.col("front") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
+    return fronts.where(late).select("offset", "sensor_id", "event_time", "front",
+                                     lag.alias("lag_seconds"))
+
+
+def offset_block(offset: Column, bounds: list) -> Column:
+    """The number of ``bounds`` (sorted) at or below ``offset``: a binary search written as
+    nested conditions, so each row costs log2(len(bounds)) comparisons."""
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(offset < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+    return search(0, len(bounds))
 
 
 def approx_daily_distinct_sensors(readings: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hivewatch.functions.time import day_bounds
@@ -100,22 +100,21 @@ def daily_rollup_job(spark: SparkSession, window_path: str, daily_path: str, as_
                      days_before: int = 1, include_start: bool = False) -> int:
     """Roll one UTC day of the window table up to one row per sensor and merge it into the daily table.
 
-    Reads only that day's window rows (pushed-down bounds and day/hour partition pruning),
-    reports how many it read through an observed metric (no extra pass), and writes nothing
-    for an empty day.  Rerunning with the same ``as_of`` changes nothing.  Returns the number
+    Reads only that day's window rows (pushed-down bounds and day/hour partition pruning)
+    and reports how many it read: each sensor's row carries its input count, summed from the
+    checkpointed rollup, so the count costs no second pass over the input.  An empty day
+    writes nothing.  Rerunning with the same ``as_of`` changes nothing.  Returns the number
     of window rows read.
     """
     checkpoint_root(spark)
     start, end = day_bounds(as_of, days_before)
     scanned = scan_window_stats(spark, window_path, lo=start, hi=end)
-    observed = Observation("rollup_input")
-    day_rows = filter_rollup_day(scanned, as_of, days_before, include_start).observe(
-        observed, F.count(F.lit(1)).alias("window_rows"))
-    rolled = rollup_day_rows(day_rows, end).checkpoint()
-    read = int(observed.get["window_rows"])
+    day_rows = filter_rollup_day(scanned, as_of, days_before, include_start)
+    rolled = rollup_day_rows(day_rows, end, with_count=True).checkpoint()
+    read = int(rolled.agg(F.coalesce(F.sum("window_rows"), F.lit(0))).first()[0])
     log.info("daily rollup for %s read %d window rows", end.date(), read)
     if read:
-        upsert_daily_rollup(spark, daily_path, rolled)
+        upsert_daily_rollup(spark, daily_path, rolled.drop("window_rows"))
     return read
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hivewatch.functions.time import as_instant, session_is_utc
+
 # Patterns end in \z, the true end of the text: Java's $ would also match before a
 # trailing line terminator, letting a carriage return through.
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
@@ -42,6 +44,49 @@ def finite_decimal(text: Column) -> Column:
     return F.when(is_decimal_text(text) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
+def comma_fields(line: Column | str) -> Column:
+    """The number of comma-separated fields (a blank line has 1), without building an array."""
+    c = _c(line)
+    return F.octet_length(c) - F.octet_length(F.replace(c, F.lit(","), F.lit(""))) + 1
+
+
+def has_fields(line: Column | str, count: int) -> Column:
+    """Whether the line has at least ``count`` comma-separated fields; stops scanning at the
+    ``count - 1``-th comma, and byte lengths are known without decoding."""
+    c = _c(line)
+    if count <= 1:
+        return F.lit(True)
+    return F.octet_length(F.substring_index(c, ",", count - 1)) < F.octet_length(c)
+
+
+def nth_field(line: Column | str, position: int) -> Column:
+    """The ``position``-th (1-based) comma-separated field; only meaningful when the line has
+    at least that many fields.  Scans bytes instead of splitting the whole line."""
+    c = _c(line)
+    return F.substring_index(F.substring_index(c, ",", position), ",", -1)
+
+
+def last_field(line: Column | str) -> Column:
+    return F.substring_index(_c(line), ",", -1)
+
+
+def fast_finite_decimal(text: Column) -> Column:
+    """``finite_decimal`` for hot paths: only sign, digits, point and exponent characters may
+    appear, and the text must cast to a finite double.  Together these accept exactly the
+    plain decimal numbers, without a regular expression per row."""
+    value = text.try_cast("double")
+    plain = (F.octet_length(text) > 0) & (F.octet_length(F.translate(text, "0123456789.+-eE", "")) == 0)
+    return F.when(plain & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
+def fast_strict_datetime(text: Column) -> Column:
+    """``strict_datetime`` for hot paths: exactly 19 characters parsed with the fixed
+    ``yyyy-MM-dd HH:mm:ss`` pattern (two-digit fields, a real calendar time), then read as UTC."""
+    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    utc = parsed if session_is_utc() else as_instant(parsed.cast("timestamp_ntz"))
+    return F.when(F.octet_length(text) == 19, utc)
+
+
 def strict_datetime(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` read as UTC into a ``TIMESTAMP``; null unless the text is exactly
     that shape and a real calendar time."""

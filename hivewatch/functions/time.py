@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -17,15 +17,30 @@ def utc_datetime(dt: datetime) -> datetime:
     return dt.astimezone(timezone.utc)
 
 
+def session_is_utc() -> bool:
+    """Whether the active session's time zone is UTC, where wall clock and instant coincide."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    return spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT")
+
+
 def as_instant(col: Column | str) -> Column:
-    """A stored UTC wall-clock ``TIMESTAMP_NTZ`` as a ``TIMESTAMP`` instant, whatever the session zone."""
+    """A stored UTC wall-clock ``TIMESTAMP_NTZ`` as a ``TIMESTAMP`` instant, whatever the session zone.
+
+    In a UTC session this is a plain cast; otherwise the wall clock is first moved from UTC
+    to the session zone."""
     c = F.col(col) if isinstance(col, str) else col
+    if session_is_utc():
+        return c.cast("timestamp")
     return F.convert_timezone(F.lit("UTC"), F.current_timezone(), c).cast("timestamp")
 
 
 def as_utc_wallclock(col: Column | str) -> Column:
     """A ``TIMESTAMP`` instant as its UTC wall-clock ``TIMESTAMP_NTZ``, the stored form."""
     c = F.col(col) if isinstance(col, str) else col
+    if session_is_utc():
+        return c.cast("timestamp_ntz")
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
 
 

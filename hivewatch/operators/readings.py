@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hivewatch.functions.parsing import field, finite_decimal, split_fields, strict_datetime
+from hivewatch.functions.parsing import (
+    fast_finite_decimal, fast_strict_datetime, has_fields, last_field, nth_field,
+)
 from hivewatch.functions.time import utc_date
 from hivewatch.schemas import METRICS
 
@@ -15,29 +17,29 @@ from hivewatch.schemas import METRICS
 REJECT_REASONS = ("too_few_fields", "empty_id", "bad_value", "bad_time")
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    """Feed lines with their parsed fields and the first failing check (null when valid)."""
-    fields = split_fields("line")
-    n = F.size(fields)
-    sensor_id = field(fields, 1)
-    value = finite_decimal(field(fields, 4))
-    event_time = strict_datetime(field(fields, -1))
-    reason = (
-        F.when(n < 5, F.lit("too_few_fields"))
-        .when(sensor_id == "", F.lit("empty_id"))
-        .when(value.isNull(), F.lit("bad_value"))
-        .when(event_time.isNull(), F.lit("bad_time"))
-    )
-    active = F.lower(field(fields, 2))
-    return lines.select(
-        "offset", "arrived_at", "line",
-        sensor_id.alias("sensor_id"),
-        F.when(active == "true", True).when(active == "false", False).alias("is_active"),
-        field(fields, 3).alias("metric"),
-        value.alias("value"),
-        event_time.alias("event_time"),
-        reason.alias("reason"),
-    )
+def _reading_fields(lines: DataFrame):
+    """The parsed fields of a feed line as column expressions.
+
+    Fields are cut with ``substring_index`` rather than a full split, and lengths are byte
+    lengths: Catalyst inlines these expressions into the pushed-down validity filter, so
+    each must be cheap.
+    """
+    active = F.lower(nth_field("line", 2))
+    return {
+        "enough": has_fields("line", 5),
+        "sensor_id": nth_field("line", 1),
+        "is_active": F.when(active == "true", True).when(active == "false", False),
+        "metric": nth_field("line", 3),
+        "value": fast_finite_decimal(nth_field("line", 4)),
+        "event_time": fast_strict_datetime(last_field("line")),
+    }
+
+
+def _reject_reason(f) -> Column:
+    return (F.when(~f["enough"], F.lit("too_few_fields"))
+            .when(f["sensor_id"] == "", F.lit("empty_id"))
+            .when(f["value"].isNull(), F.lit("bad_value"))
+            .when(f["event_time"].isNull(), F.lit("bad_time")))
 
 
 def parse_readings(lines: DataFrame) -> DataFrame:
@@ -49,8 +51,12 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     is the third field as written; the activity flag is ``true``/``false`` in any case,
     else null.  Works on batch and streaming frames alike.
     """
-    return (_classified(lines).where(F.col("reason").isNull())
-            .select("offset", "arrived_at", "sensor_id", "is_active", "metric", "value", "event_time"))
+    f = _reading_fields(lines)
+    # Cheapest checks first: the conjunction stops at the first failure.
+    valid = f["enough"] & (f["sensor_id"] != "") & f["value"].isNotNull() & f["event_time"].isNotNull()
+    return lines.where(valid).select(
+        "offset", "arrived_at", *[f[c].alias(c) for c in
+                                  ("sensor_id", "is_active", "metric", "value", "event_time")])
 
 
 def reading_line_rejects(lines: DataFrame) -> DataFrame:
@@ -58,8 +64,9 @@ def reading_line_rejects(lines: DataFrame) -> DataFrame:
 
     Together with ``parse_readings`` every line appears exactly once.
     """
-    return (_classified(lines).where(F.col("reason").isNotNull())
-            .select("offset", "arrived_at", "line", "reason"))
+    reason = _reject_reason(_reading_fields(lines))
+    return (lines.select("offset", "arrived_at", "line", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def filter_metric(readings: DataFrame, metrics: Iterable[str] = METRICS) -> DataFrame:
@@ -73,24 +80,12 @@ def arrival_readings(lines: DataFrame, metrics: Iterable[str] = METRICS) -> Data
     A line counts with at least four fields, a non-empty sensor, a metric in ``metrics``
     and a finite decimal value; ``event_time`` is ``arrived_at``.
     """
-    fields = split_fields("line")
-    sensor_id = field(fields, 1)
-    metric = field(fields, 3)
-    value = finite_decimal(field(fields, 4))
-    active = F.lower(field(fields, 2))
-    return (
-        lines.select(
-            "offset", "arrived_at",
-            sensor_id.alias("sensor_id"),
-            F.when(active == "true", True).when(active == "false", False).alias("is_active"),
-            metric.alias("metric"), value.alias("value"),
-            F.size(fields).alias("_n"),
-        )
-        .where((F.col("_n") >= 4) & (F.col("sensor_id") != "") & F.col("metric").isin(list(metrics))
-               & F.col("value").isNotNull())
-        .select("offset", "arrived_at", "sensor_id", "is_active", "metric", "value",
-                F.col("arrived_at").alias("event_time"))
-    )
+    f = _reading_fields(lines)
+    valid = (has_fields("line", 4) & (f["sensor_id"] != "") & f["metric"].isin(list(metrics))
+             & f["value"].isNotNull())
+    return lines.where(valid).select(
+        "offset", "arrived_at", *[f[c].alias(c) for c in ("sensor_id", "is_active", "metric", "value")],
+        F.col("arrived_at").alias("event_time"))
 
 
 def reading_dedup(lines: DataFrame) -> DataFrame:
@@ -130,9 +125,8 @@ def unregistered_sensors(readings: DataFrame, inventory: DataFrame) -> DataFrame
 
 def reject_rates(lines: DataFrame) -> DataFrame:
     """Per sender (first comma-separated field as written), its lines, rejected lines and their share."""
-    c = _classified(lines)
-    sender = F.coalesce(field(split_fields("line"), 1), F.lit(""))
-    return (c.select(sender.alias("sender"), F.col("reason").isNotNull().alias("_rejected"))
+    reason = _reject_reason(_reading_fields(lines))
+    return (lines.select(nth_field("line", 1).alias("sender"), reason.isNotNull().alias("_rejected"))
             .groupBy("sender")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(F.col("_rejected"), 1)).alias("rejected"))

@@ -396,8 +396,7 @@ def stream_reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "stream-dedup")
-    _run(streams.start_stream_to_files(streams.dedup_stream(_feed(spark, tables_dir)),
-                                       f"{work}/lines", f"{work}/checkpoint"))
+    _run(streams.start_dedup_merge(_feed(spark, tables_dir), f"{work}/lines", f"{work}/checkpoint"))
     return read_stored(spark, f"{work}/lines").select("offset", "arrived_at", "line")
 
 

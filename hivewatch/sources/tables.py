@@ -116,6 +116,15 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return _to_instants(df, df.schema)
 
 
+def read_stored_range(spark: SparkSession, path: str, column: str, lo: datetime) -> DataFrame:
+    """Rows of a table written by this library with ``column >= lo``, the bound pushed into the
+    scan and, when the table has a ``day`` partition, used to prune days."""
+    raw = spark.read.parquet(path).where(F.col(column) >= wallclock_lit(lo))
+    if "day" in raw.columns:
+        raw = raw.where(F.col("day") >= F.lit(utc_datetime(lo).date()))
+    return _to_instants(raw, raw.schema)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

@@ -137,11 +137,24 @@ def test_dedup_stream_keeps_first_copies(spark, scratch):
     rows = [(1, base, "a"), (2, base + timedelta(minutes=1), "b"), (3, base + timedelta(minutes=2), "b"),
             (4, base + timedelta(minutes=5), "a"), (5, base + timedelta(minutes=6), "c"),
             (6, base + timedelta(minutes=50), "a"), (7, base + timedelta(minutes=51), "c\r")]
-    out = f"{scratch}/dedup"
-    _two_runs(spark, f"{scratch}/in", rows,
-              lambda s: S.start_stream_to_files(S.dedup_stream(s), out, f"{scratch}/ck"))
-    kept = sorted(r.offset for r in read_stored(spark, out).collect())
-    assert {1, 2, 5, 7} <= set(kept) and not {3, 4} & set(kept) and len(kept) == len(set(kept))
+    for name, start in (("state", lambda s, out, ck: S.start_stream_to_files(S.dedup_stream(s), out, ck)),
+                        ("merge", S.start_dedup_merge)):
+        out = f"{scratch}/{name}"
+        _two_runs(spark, f"{scratch}/in-{name}", rows,
+                  lambda s, out=out, start=start: start(s, out, f"{scratch}/ck-{name}"))
+        kept = sorted(r.offset for r in read_stored(spark, out).collect())
+        assert {1, 2, 5, 7} <= set(kept) and not {3, 4} & set(kept), name
+        assert len(kept) == len(set(kept)), name
+
+
+def test_dedup_merge_keeps_smallest_offset_within_a_batch(spark, scratch):
+    base = datetime(2026, 3, 2, 9, 0, 0)
+    # Invented lines: copies of "x" inside one file, written with the later copy first.
+    rows = [(9, base + timedelta(minutes=1), "x"), (3, base, "x"), (5, base, "y")]
+    _write_chunks(f"{scratch}/in", rows, 1)
+    S.start_dedup_merge(S.feed_stream(spark, f"{scratch}/in"), f"{scratch}/out",
+                        f"{scratch}/ck").awaitTermination()
+    assert sorted(r.offset for r in read_stored(spark, f"{scratch}/out").collect()) == [3, 5]
 
 
 def test_stat_writes_stream_equals_batch_upsert(spark, scratch):

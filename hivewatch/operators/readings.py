@@ -108,6 +108,8 @@ def reading_counts_per_sensor(readings: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
     )
+    # The total is a scalar subquery: one more pass over the input that shuffles a single
+    # partial count per task, rather than pulling every group into one task for a window sum.
     total = readings.select(F.count(F.lit(1))).scalar()
     return counts.withColumn("share", F.col("readings") / total)
 

@@ -155,3 +155,28 @@ def test_field_date_multivalued_and_limit(spark):
                              radius=(37.238754, -76.509674, 500.0),
                              date_range=("deployment_date", datetime(2025, 8, 1), None), n=1).collect()
     assert [r.sensor_id for r in both] == ["a"]
+
+
+def test_inventory_files_round_trip(spark, scratch, tmp_path):
+    from hivewatch.sources.files import read_inventory_files
+    # Invented inventory file: a valid line, an empty note, a short line, CRLF endings.
+    text = _line(sid="f1") + "\r\n" + _line(sid="f2", note="") + "\r\n" + "a,b\r\n"
+    (tmp_path / "inv.csv").write_bytes(text.encode())
+    lines = read_inventory_files(spark, str(tmp_path), load_id=4)
+    meta = {r.sensor_id: r for r in I.inventory_to_metadata(lines).collect()}
+    assert set(meta) == {"f1", "f2"} and meta["f2"].maintenance_history == ""
+    assert meta["f1"].geolocation == "37.238754,-76.509674" and meta["f1"].load_id == 4
+    assert [r.reason for r in I.inventory_line_rejects(lines).collect()] == ["field_count"]
+
+
+def test_written_views_are_sorted_by_their_keys(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+    rows = [_meta(f"s{i}", floor=str(i % 13), hive=str(1 + i % 4), wing=["North", "South"][i % 2])
+            for i in range(60)] + [_meta("n", note=None)]
+    paths = V.write_lookup_views(inventory(spark, rows), f"{scratch}/views")
+    for view, key in V.VIEW_KEYS.items():
+        files = sorted(glob.glob(f"{paths[view]}/part-*.parquet"))
+        keys = [tuple(r[c] for c in key) for f in files for r in pq.read_table(f).to_pylist()]
+        assert len(keys) == 60 and keys == sorted(keys), view

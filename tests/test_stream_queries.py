@@ -60,3 +60,34 @@ def test_stream_arrival_time_closed_rows_equal_batch(spark, data_root):
     closed = [k for k in batch if k[1] <= last]
     assert closed and set(closed) <= set(streamed) <= set(batch)
     assert_same_rows([tuple(streamed[k]) for k in closed], [tuple(batch[k]) for k in closed])
+
+
+def _by_key(df):
+    return {(r.sensor_id, r.reading_time): r for r in df.collect()}
+
+
+def test_window_stats_stream_equals_batch_merge_outside_open_windows(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    streamed = _by_key(catalog.window_stats_stream(spark, folder))
+    batch = _by_key(catalog.window_stats_backfill(spark, folder))
+    readings = R.parse_readings(TableSet(spark, folder).reading_lines())
+    open_keys, front = _open_windows(readings.collect())
+    checked = [k for k in batch if k not in open_keys and k[1] <= front - timedelta(minutes=2)]
+    assert len(checked) > len(batch) // 2
+    assert_same_rows([tuple(streamed[k]) for k in checked], [tuple(batch[k]) for k in checked])
+
+
+def test_window_stats_stream_arrival_equals_batch_merge(spark, data_root):
+    from hivewatch.operators.merge import merge_latest_non_null
+    from hivewatch.schemas import MEASURES, WINDOW_COLUMNS, WINDOW_KEY
+    folder = os.path.join(data_root, "sf0.01")
+    tables = TableSet(spark, folder)
+    streamed = _by_key(catalog.window_stats_stream_arrival(spark, folder))
+    computed = W.window_stats(R.arrival_readings(tables.reading_lines()))
+    merged = merge_latest_non_null(tables.window_stats(), computed, WINDOW_KEY, MEASURES, (),
+                                   ("is_active",)).select(*WINDOW_COLUMNS)
+    batch = _by_key(merged)
+    last = tables.reading_lines().agg(F.max("arrived_at")).first()[0]
+    checked = [k for k in batch if k[1] <= last]
+    assert set(checked) <= set(streamed)
+    assert_same_rows([tuple(streamed[k]) for k in checked], [tuple(batch[k]) for k in checked])

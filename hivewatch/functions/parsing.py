@@ -1,4 +1,9 @@
-"""Strict parsing of comma-separated text: fields, finite decimals and calendar times."""
+"""Strict parsing of comma-separated text: fields, finite decimals and calendar times.
+
+The feed parser runs on every line, and Catalyst inlines its expressions into the
+pushed-down validity filter, so the hot-path helpers avoid arrays and per-row regular
+expressions: fields are cut with ``substring_index`` and lengths are byte lengths.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +12,12 @@ from pyspark.sql import functions as F
 
 from hivewatch.functions.time import as_instant, session_is_utc
 
-# Patterns end in \z, the true end of the text: Java's $ would also match before a
-# trailing line terminator, letting a carriage return through.
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
+# The pattern ends in \z, the true end of the text: Java's $ would also match before a
+# trailing line terminator and let a carriage return through.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
-# yyyy-MM-dd HH:mm:ss on a 24-hour clock; the calendar check follows in try_make_timestamp.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _c(col: Column | str) -> Column:
@@ -25,33 +29,13 @@ def split_fields(line: Column | str) -> Column:
     return F.split(_c(line), ",", -1)
 
 
-def n_fields(fields: Column) -> Column:
-    return F.size(fields)
-
-
 def field(fields: Column, position: int) -> Column:
-    """The 1-based ``position``-th field, or null past the end; negative counts from the end."""
+    """The 1-based ``position``-th element of split fields, or null past the end."""
     return F.try_element_at(fields, F.lit(position))
 
 
-def is_decimal_text(text: Column) -> Column:
-    return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
-
-
-def finite_decimal(text: Column) -> Column:
-    """The double value of a plain decimal text, or null when it is not one or overflows."""
-    value = text.try_cast("double")
-    return F.when(is_decimal_text(text) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
-
-
-def comma_fields(line: Column | str) -> Column:
-    """The number of comma-separated fields (a blank line has 1), without building an array."""
-    c = _c(line)
-    return F.octet_length(c) - F.octet_length(F.replace(c, F.lit(","), F.lit(""))) + 1
-
-
 def has_fields(line: Column | str, count: int) -> Column:
-    """Whether the line has at least ``count`` comma-separated fields; stops scanning at the
+    """Whether the line has at least ``count`` comma-separated fields; scanning stops at the
     ``count - 1``-th comma, and byte lengths are known without decoding."""
     c = _c(line)
     if count <= 1:
@@ -61,45 +45,42 @@ def has_fields(line: Column | str, count: int) -> Column:
 
 def nth_field(line: Column | str, position: int) -> Column:
     """The ``position``-th (1-based) comma-separated field; only meaningful when the line has
-    at least that many fields.  Scans bytes instead of splitting the whole line."""
-    c = _c(line)
-    return F.substring_index(F.substring_index(c, ",", position), ",", -1)
+    at least that many fields (see ``has_fields``)."""
+    return F.substring_index(F.substring_index(_c(line), ",", position), ",", -1)
 
 
 def last_field(line: Column | str) -> Column:
+    """The text after the last comma (the whole line when it has none)."""
     return F.substring_index(_c(line), ",", -1)
 
 
-def fast_finite_decimal(text: Column) -> Column:
-    """``finite_decimal`` for hot paths: only sign, digits, point and exponent characters may
-    appear, and the text must cast to a finite double.  Together these accept exactly the
-    plain decimal numbers, without a regular expression per row."""
+def finite_decimal(text: Column) -> Column:
+    """The double value of a plain decimal text such as ``7``, ``12.5`` or ``-3e2``; null for
+    anything else, including ``NaN``, ``Infinity``, values overflowing a double, padded text
+    and Java suffixes like ``1d``.
+
+    Only sign, digit, point and exponent characters may appear and the text must cast to a
+    finite double; together these accept exactly the plain decimal numbers.
+    """
     value = text.try_cast("double")
     plain = (F.octet_length(text) > 0) & (F.octet_length(F.translate(text, "0123456789.+-eE", "")) == 0)
     return F.when(plain & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def fast_strict_datetime(text: Column) -> Column:
-    """``strict_datetime`` for hot paths: exactly 19 characters parsed with the fixed
-    ``yyyy-MM-dd HH:mm:ss`` pattern (two-digit fields, a real calendar time), then read as UTC."""
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+def strict_datetime(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` (24-hour clock) read as UTC into a ``TIMESTAMP``.
+
+    Exactly 19 characters with two-digit fields and a real calendar time; anything else,
+    including a trailing carriage return, a ``T`` separator or ``2026-02-30``, is null.
+    """
+    parsed = F.try_to_timestamp(text, F.lit(DATETIME_FORMAT))
     utc = parsed if session_is_utc() else as_instant(parsed.cast("timestamp_ntz"))
     return F.when(F.octet_length(text) == 19, utc)
 
 
-def strict_datetime(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` read as UTC into a ``TIMESTAMP``; null unless the text is exactly
-    that shape and a real calendar time."""
-    ok = F.coalesce(text.rlike(DATETIME_PATTERN), F.lit(False))
-    parts = [F.substring(text, pos, length).cast("int") for pos, length in
-             ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]
-    seconds = F.substring(text, 18, 2).cast("decimal(8,6)")
-    made = F.try_make_timestamp(*parts, seconds, F.lit("UTC"))
-    return F.when(ok, made)
-
-
 def strict_date(text: Column) -> Column:
-    """``yyyy-MM-dd`` as UTC midnight in a ``TIMESTAMP``; any other text, or an impossible date, is null."""
+    """``yyyy-MM-dd`` as UTC midnight in a ``TIMESTAMP``; any other text, or an impossible date,
+    is null."""
     ok = F.coalesce(text.rlike(DATE_PATTERN), F.lit(False))
     parts = [F.substring(text, pos, length).cast("int") for pos, length in ((1, 4), (6, 2), (9, 2))]
     made = F.try_make_timestamp(*parts, F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"), F.lit("UTC"))

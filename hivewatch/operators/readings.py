@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hivewatch.functions.parsing import (
-    fast_finite_decimal, fast_strict_datetime, has_fields, last_field, nth_field,
+    finite_decimal, has_fields, last_field, nth_field, strict_datetime,
 )
 from hivewatch.functions.time import utc_date
 from hivewatch.schemas import METRICS
@@ -30,8 +30,8 @@ def _reading_fields(lines: DataFrame):
         "sensor_id": nth_field("line", 1),
         "is_active": F.when(active == "true", True).when(active == "false", False),
         "metric": nth_field("line", 3),
-        "value": fast_finite_decimal(nth_field("line", 4)),
-        "event_time": fast_strict_datetime(last_field("line")),
+        "value": finite_decimal(nth_field("line", 4)),
+        "event_time": strict_datetime(last_field("line")),
     }
 
 

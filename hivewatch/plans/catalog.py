@@ -56,6 +56,7 @@ def _metric_readings(spark, tables_dir) -> DataFrame:
 # ---------------------------------------------------------------- feed and readings
 
 def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings from every valid feed line, repeats kept."""
     return _readings(spark, tables_dir)
 
 
@@ -68,69 +69,85 @@ def reading_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of temperature, humidity and movement only, names matched exactly."""
     return _metric_readings(spark, tables_dir)
 
 
 def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct feed line: its first arrival and how many copies came."""
     return readings.reading_dedup(_tables(spark, tables_dir).reading_lines())
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than two minutes behind the feed's event-time front, which a watermarked stream may drop."""
     return readings.late_readings(_readings(spark, tables_dir))
 
 
 def reading_counts_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading volume per sensor and metric as written, with first and last event and share of the feed."""
     return readings.reading_counts_per_sensor(_readings(spark, tables_dir))
 
 
 def unregistered_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors sending readings that the inventory does not know."""
     t = _tables(spark, tables_dir)
     return readings.unregistered_sensors(_readings(spark, tables_dir), t.sensor_inventory())
 
 
 def reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender, the share of its feed lines that cannot be parsed."""
     return readings.reject_rates(_tables(spark, tables_dir).reading_lines())
 
 
 def approx_daily_distinct_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct sensors (within a few percent) and exact readings per UTC day and metric."""
     return readings.approx_daily_distinct_sensors(_metric_readings(spark, tables_dir))
 
 
 def approx_reading_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of each sensor's readings per metric."""
     return readings.approx_reading_quantiles(_metric_readings(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- windows
 
 def window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute window statistics sliding by one minute, one wide row per sensor and window."""
     return windows.window_stats(_readings(spark, tables_dir))
 
 
 def window_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean value per sensor, metric and sliding window."""
     return windows.window_avg(_readings(spark, tables_dir))
 
 
 def window_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum value per sensor, metric and sliding window."""
     return windows.window_min(_readings(spark, tables_dir))
 
 
 def window_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximum value per sensor, metric and sliding window."""
     return windows.window_max(_readings(spark, tables_dir))
 
 
 def window_stats_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored window table as stored, nulls and NaN kept."""
     return _tables(spark, tables_dir).window_stats()
 
 
 def window_stats_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored window rows with NaN, contradictory or half-written measures."""
     return quality.window_stats_anomalies(_tables(spark, tables_dir).window_stats())
 
 
 def window_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC day, stored windows against one per minute."""
     return quality.window_coverage_daily(_tables(spark, tables_dir).window_stats())
 
 
 def latest_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's five most recent window rows, newest first."""
     return rollup.latest_window_stats(_tables(spark, tables_dir).window_stats(), 5)
 
 
@@ -149,6 +166,7 @@ def _seed_daily_table(spark, tables_dir, work) -> str:
 
 
 def window_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partial measure writes merged into the window table, latest non-null value winning."""
     _, path = _seed_window_table(spark, tables_dir, "window-stats-upsert")
     jobs.upsert_window_stats(spark, path, _tables(spark, tables_dir).stat_writes(),
                              order=("written_at", "batch_id"))
@@ -156,6 +174,7 @@ def window_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window statistics recomputed over the whole feed and merged into the window table."""
     work, path = _seed_window_table(spark, tables_dir, "window-stats-backfill")
     jobs.window_stats_backfill(spark, _tables(spark, tables_dir).reading_lines(), path,
                                f"{work}/reading_rejects")
@@ -170,34 +189,42 @@ def _day_rows(spark, tables_dir, include_start=False) -> DataFrame:
 
 
 def filter_rollup_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored window rows of 2 March 2026 (UTC), strict bounds."""
     return _day_rows(spark, tables_dir)
 
 
 def daily_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, the smallest window minimum of each metric on the selected day."""
     return rollup.daily_min(_day_rows(spark, tables_dir))
 
 
 def daily_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, the largest window maximum of each metric on the selected day."""
     return rollup.daily_max(_day_rows(spark, tables_dir))
 
 
 def daily_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, the unweighted mean of window means of each metric on the selected day."""
     return rollup.daily_avg(_day_rows(spark, tables_dir))
 
 
 def rollup_input_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of window rows the day's rollup reads."""
     return rollup.rollup_input_count(_day_rows(spark, tables_dir))
 
 
 def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide daily row per sensor for the selected day, labelled with the day's end."""
     return rollup.daily_rollup(_tables(spark, tables_dir).window_stats(), ROLLUP_AS_OF)
 
 
 def latest_daily_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's seven most recent daily rows, newest first."""
     return rollup.latest_daily_rollups(_tables(spark, tables_dir).daily_rollup(), 7)
 
 
 def daily_rollup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rows for 28 February (labelled 1 March) merged into the daily table, new non-null values winning."""
     work = work_dir(spark, "daily-rollup-upsert")
     path = _seed_daily_table(spark, tables_dir, work)
     new_rows = rollup.daily_rollup(_tables(spark, tables_dir).window_stats(), UPSERT_AS_OF)
@@ -206,6 +233,7 @@ def daily_rollup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job: roll up 2 March and merge into the daily table, skipping an empty day."""
     work, window_path = _seed_window_table(spark, tables_dir, "daily-rollup-job")
     path = _seed_daily_table(spark, tables_dir, work)
     jobs.daily_rollup_job(spark, window_path, path, ROLLUP_AS_OF)
@@ -213,6 +241,7 @@ def daily_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_rollup_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rows for every day the window table covers, merged into the daily table."""
     work, window_path = _seed_window_table(spark, tables_dir, "daily-rollup-backfill")
     path = _seed_daily_table(spark, tables_dir, work)
     jobs.daily_rollup_backfill(spark, window_path, path)
@@ -229,6 +258,7 @@ def radius_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory sensors without any window row on 3 March 2026."""
     t = _tables(spark, tables_dir)
     return quality.silent_sensors(t.sensor_inventory(), t.window_stats(), SILENT_DAY)
 
@@ -236,10 +266,12 @@ def silent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- inventory
 
 def inventory_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve raw text fields of every inventory line."""
     return inv.inventory_csv_scan(_tables(spark, tables_dir).inventory_lines())
 
 
 def inventory_to_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid inventory lines as the eleven typed metadata columns."""
     return inv.inventory_to_metadata(_tables(spark, tables_dir).inventory_lines())
 
 
@@ -265,45 +297,55 @@ def metadata_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inventory_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inventory load job: quarantine bad lines, merge every load into the stored metadata,
+    refresh the lookup views, and return the merged table."""
     work, path = _seed_metadata(spark, tables_dir, "inventory-ingest")
     return jobs.inventory_ingest(spark, _tables(spark, tables_dir).inventory_lines(), path,
                                  f"{work}/inventory_rejects", f"{work}/views")
 
 
 def inventory_load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per inventory load: sensors that are new, moved or merely reloaded."""
     t = _tables(spark, tables_dir)
     return inv.inventory_load_changes(inv.inventory_to_metadata(t.inventory_lines()),
                                       t.sensor_inventory())
 
 
 def sensor_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors held at more than one location, with their hives, wings and floors."""
     return inv.sensor_moves(_tables(spark, tables_dir).sensor_inventory())
 
 
 # ---------------------------------------------------------------- views
 
 def filter_complete_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory rows with all eleven columns present."""
     return views.filter_complete_metadata(_tables(spark, tables_dir).sensor_inventory())
 
 
 def sensors_by_hive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup: complete rows in hive 4, North wing, ordered by the view key."""
     return views.sensors_by_hive(_tables(spark, tables_dir).sensor_inventory(), "4", "North")
 
 
 def sensors_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup: complete humidity sensors, ordered by the view key."""
     return views.sensors_by_type(_tables(spark, tables_dir).sensor_inventory(), "humidity")
 
 
 def sensors_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup: every complete row by sensor id, one per location."""
     return views.sensors_by_id(_tables(spark, tables_dir).sensor_inventory())
 
 
 def sensors_by_geolocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup: complete rows at one location text, ordered by the view key."""
     return views.sensors_by_geolocation(_tables(spark, tables_dir).sensor_inventory(),
                                         "37.2415,-76.5123")
 
 
 def lookup_views_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four lookup views, written sorted by their keys and returned stacked."""
     root = f"{work_dir(spark, 'lookup-views')}/views"
     paths = views.write_lookup_views(_tables(spark, tables_dir).sensor_inventory(), root)
     return views.stacked_views(spark, paths)
@@ -319,35 +361,42 @@ def search_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory rows matching exact field values (temperature sensors in hive 4)."""
     return search.search_field(_tables(spark, tables_dir).sensor_inventory(),
                                {"hive": "4", "sensor_type": "temperature"})
 
 
 def search_geo_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory rows within 500 km of the hive-4 site, with their distance."""
     rows = search.search_geo_radius(_tables(spark, tables_dir).sensor_inventory(),
                                     SITE_LAT, SITE_LON, DEMO_RADIUS_KM)
     return rows.select(*METADATA_COLUMNS, "distance_km")
 
 
 def search_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory rows whose maintenance notes contain the word 'service'."""
     return search.search_text(_tables(spark, tables_dir).sensor_inventory(),
                               "maintenance_history", "SERVICE")
 
 
 def search_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory rows retiring during 2028."""
     return search.search_date_range(_tables(spark, tables_dir).sensor_inventory(), "retirement_date",
                                     _utc(2028, 1, 1, 0, 0, 0), _utc(2028, 12, 31, 23, 59, 59))
 
 
 def search_multivalued(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One document per sensor with every value it has had; those that were ever in hive 4."""
     return search.search_multivalued(_tables(spark, tables_dir).sensor_inventory(), {"hive": "4"})
 
 
 def search_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten radius-search hits by the inventory key."""
     return search.search_limit(search_geo_radius(spark, tables_dir), 10)
 
 
 def search_compound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text, field, radius and date predicates at once, first fifty hits by the key."""
     return search.search_compound(
         _tables(spark, tables_dir).sensor_inventory(),
         term=("maintenance_history", "replaced"), equals={"hive": "4"},
@@ -382,12 +431,14 @@ def _run(query) -> None:
 
 
 def reading_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed consumed as a stream and passed through unchanged."""
     work = work_dir(spark, "feed-copy")
     _run(streams.start_feed_copy(_feed(spark, tables_dir), f"{work}/lines", f"{work}/checkpoint"))
     return read_stored(spark, f"{work}/lines")
 
 
 def stream_reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed lines quarantined continuously by a stream."""
     work = work_dir(spark, "stream-rejects")
     _run(streams.start_reject_quarantine(_feed(spark, tables_dir), f"{work}/quarantine",
                                          f"{work}/checkpoint"))
@@ -395,12 +446,14 @@ def stream_reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed without copies resent within thirty minutes, as a stream."""
     work = work_dir(spark, "stream-dedup")
     _run(streams.start_dedup_merge(_feed(spark, tables_dir), f"{work}/lines", f"{work}/checkpoint"))
     return read_stored(spark, f"{work}/lines").select("offset", "arrived_at", "line")
 
 
 def stream_sliding_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-time window statistics as a stream with two minutes of lateness, written to files."""
     work = work_dir(spark, "stream-windows")
     _run(streams.start_stream_to_files(streams.sliding_window_stream(_feed(spark, tables_dir)),
                                        f"{work}/windows", f"{work}/checkpoint"))

@@ -6,9 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library relies on: UTC session time, AQE with skew handling, and
-# Arrow for the few pandas steps.
+# Settings the library relies on: UTC session time, AQE with skew handling, Arrow, and a
+# RocksDB state store so streaming state (one aggregate per sensor and open window) spills
+# to local disk instead of living on the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

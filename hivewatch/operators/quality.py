@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hivewatch.functions.time import instant_lit, utc_date
@@ -46,6 +46,27 @@ def window_coverage_daily(stats: DataFrame) -> DataFrame:
             .withColumn("coverage", F.col("windows") / F.lit(float(MINUTES_PER_DAY))))
 
 
+def window_stats_gaps(stats: DataFrame, slide_seconds: int = 60) -> DataFrame:
+    """Runs of missing windows in each sensor's stored series.
+
+    One row per pair of consecutive stored windows of a sensor that lie more than one slide
+    apart: ``last_before`` and ``first_after`` are the windows on either side and
+    ``missing_windows`` the number of whole slides between them.  A per-sensor window
+    ordered by time; a sensor's group holds at most one row per minute of the calendar, so
+    group size is bounded by the time span, not by the feed volume.
+    """
+    w = Window.partitionBy("sensor_id").orderBy("reading_time")
+    step = F.unix_micros("reading_time") - F.unix_micros(F.col("last_before"))
+    return (stats.select("sensor_id", "reading_time")
+            .withColumn("last_before", F.lag("reading_time").over(w))
+            .where(F.col("last_before").isNotNull())
+            .withColumn("_gap", step)
+            .where(F.col("_gap") > F.lit(slide_seconds * 1_000_000))
+            .select("sensor_id", "last_before", F.col("reading_time").alias("first_after"),
+                    (F.floor((F.col("_gap") - 1) / F.lit(slide_seconds * 1_000_000))).cast("long")
+                    .alias("missing_windows")))
+
+
 def silent_sensors(inventory: DataFrame, stats: DataFrame, day: date) -> DataFrame:
     """Inventory sensors with no window row on the UTC ``day``, with their number of inventory rows.
 

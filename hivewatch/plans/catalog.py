@@ -146,6 +146,11 @@ def window_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.window_coverage_daily(_tables(spark, tables_dir).window_stats())
 
 
+def window_stats_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing minutes in each sensor's stored window series, to date feed outages."""
+    return quality.window_stats_gaps(_tables(spark, tables_dir).window_stats())
+
+
 def latest_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sensor's five most recent window rows, newest first."""
     return rollup.latest_window_stats(_tables(spark, tables_dir).window_stats(), 5)

@@ -157,6 +157,14 @@ WINDOW_COVERAGE_DAILY_SQL = """
 SELECT sensor_id, CAST(reading_time AS DATE) AS day, count(*) AS windows, count(*) / 1440.0 AS coverage
 FROM window_stats GROUP BY sensor_id, CAST(reading_time AS DATE)"""
 
+WINDOW_STATS_GAPS_SQL = """
+SELECT sensor_id, last_before, first_after,
+       CAST(floor((date_diff('microsecond', last_before, first_after) - 1) / 60000000) AS BIGINT) AS missing_windows
+FROM (SELECT sensor_id, lag(reading_time) OVER (PARTITION BY sensor_id ORDER BY reading_time) AS last_before,
+             reading_time AS first_after
+      FROM window_stats)
+WHERE last_before IS NOT NULL AND date_diff('microsecond', last_before, first_after) > 60000000"""
+
 SILENT_SENSORS_SQL = """
 SELECT sensor_id, count(*) AS locations FROM sensor_inventory
 WHERE sensor_id NOT IN (

@@ -129,3 +129,13 @@ def test_backfill_labels_each_day_by_its_end(spark, scratch):
     assert out[("s1", datetime(2016, 9, 7))].avg_temperature == 18.75
     # Windows ending 00:00 to 00:08 on the 7th: seven of them also hold the 23:58 reading.
     assert out[("s1", datetime(2016, 9, 8))].max_temperature == 60
+
+
+def test_window_gaps(spark):
+    from hivewatch.operators.quality import window_stats_gaps
+    minutes = [0, 1, 2, 5, 6, 30]
+    rows = [("s", None, datetime(2026, 3, 2, 10, m), *measures()) for m in minutes]
+    rows += [("s", None, datetime(2026, 3, 2, 10, 30, 20), *measures()), ("t", None, datetime(2026, 3, 2), *measures())]
+    got = sorted((r.last_before.minute, r.first_after.minute, r.missing_windows)
+                 for r in window_stats_gaps(window_rows(spark, rows)).collect())
+    assert got == [(2, 5, 2), (6, 30, 23)]

@@ -8,7 +8,7 @@ this library, prune ``day`` (and ``hour``) partitions.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,19 +41,41 @@ def _to_instants(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _bounded(df: DataFrame, column: str, lo: datetime | None, hi: datetime | None) -> DataFrame:
-    """Keep ``lo <= column < hi`` on the raw stored column, plus partition pruning when partitioned."""
+    """Keep ``lo <= column < hi`` on the raw stored column, plus partition pruning when the
+    table is partitioned by ``day`` (and ``hour``)."""
     if lo is not None:
         df = df.where(F.col(column) >= wallclock_lit(lo))
     if hi is not None:
         df = df.where(F.col(column) < wallclock_lit(hi))
-    if "day" in df.columns:
-        if lo is not None:
-            df = df.where(F.col("day") >= F.lit(utc_datetime(lo).date()))
-        if hi is not None:
-            df = df.where(F.col("day") <= F.lit(utc_datetime(hi).date()))
+    if "day" not in df.columns:
+        return df
+    hourly = "hour" in df.columns
+    if lo is not None:
+        df = df.where(_at_or_after(utc_datetime(lo), hourly))
+    if hi is not None:
+        df = df.where(_before(utc_datetime(hi), hourly))
     return df
 
 
+def _at_or_after(start: datetime, hourly: bool) -> Column:
+    """Partitions that may hold times at or after ``start``."""
+    day = F.lit(start.date())
+    if not hourly:
+        return F.col("day") >= day
+    return (F.col("day") > day) | ((F.col("day") == day) & (F.col("hour") >= F.lit(start.hour)))
+
+
+def _before(end: datetime, hourly: bool) -> Column:
+    """Partitions that may hold times before the exclusive ``end``."""
+    day = F.lit(end.date())
+    on_day = end > datetime.combine(end.date(), time(0), tzinfo=timezone.utc)
+    if not hourly:
+        return (F.col("day") <= day) if on_day else (F.col("day") < day)
+    on_hour = end > end.replace(minute=0, second=0, microsecond=0)
+    last_hour = end.hour if on_hour else end.hour - 1
+    return (F.col("day") < day) | ((F.col("day") == day) & (F.col("hour") <= F.lit(last_hour)))
+
+
 def read_reading_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw feed: ``offset, arrived_at, line``."""
     return _to_instants(_read(spark, path, READING_LINES_SCHEMA), READING_LINES_SCHEMA)

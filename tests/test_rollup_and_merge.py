@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 from datetime import datetime
 
@@ -139,3 +141,24 @@ def test_window_gaps(spark):
     got = sorted((r.last_before.minute, r.first_after.minute, r.missing_windows)
                  for r in window_stats_gaps(window_rows(spark, rows)).collect())
     assert got == [(2, 5, 2), (6, 30, 23)]
+
+
+def test_scan_bounds_prune_to_the_hours_needed(spark, scratch):
+    table = f"{scratch}/window_stats"
+    times = [datetime(2026, 3, 2, h, m) for h in (0, 9, 10, 11, 23) for m in (0, 59)]
+    times += [datetime(2026, 3, 3, 0, 0)]
+    write_window_stats(window_rows(spark, [("s", None, t, *measures()) for t in times]), table, "overwrite")
+    for lo, hi in [(datetime(2026, 3, 2, 9, 30), datetime(2026, 3, 2, 11, 0)),
+                   (datetime(2026, 3, 2), datetime(2026, 3, 3)),
+                   (datetime(2026, 3, 2, 10), datetime(2026, 3, 2, 11, 0, 1)),
+                   (datetime(2026, 3, 2, 23, 59), None), (None, datetime(2026, 3, 2, 0, 1))]:
+        got = sorted(r.reading_time for r in scan_window_stats(spark, table, lo, hi).collect())
+        want = [t for t in sorted(times) if (lo is None or t >= lo) and (hi is None or t < hi)]
+        assert got == want, (lo, hi)
+    scan = scan_window_stats(spark, table, datetime(2026, 3, 2, 9, 30), datetime(2026, 3, 2, 11))
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        scan.explain()
+    plan = buffer.getvalue()
+    pruning = plan[plan.index("PartitionFilters"):].split("]")[0]
+    assert "hour" in pruning and "day" in pruning

@@ -67,6 +67,24 @@ def window_stats_gaps(stats: DataFrame, slide_seconds: int = 60) -> DataFrame:
                     .alias("missing_windows")))
 
 
+def hive_daily_summary(daily: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per hive and daily label: the number of sensors with a daily row, the smallest minimum,
+    the largest maximum and the unweighted mean over sensors of each metric.
+
+    A sensor counts toward every hive the inventory places it in.  The inventory side is
+    reduced to distinct (sensor, hive) pairs before the join, and the join strategy is left
+    to Spark's size checks.
+    """
+    placed = inventory.select("sensor_id", "hive").where(F.col("hive").isNotNull()).distinct()
+    # Daily keys (sensor, date) are unique and the pairs are distinct, so a plain count
+    # is the number of distinct sensors.
+    aggs = [F.count(F.lit(1)).alias("sensors")]
+    for m in METRICS:
+        aggs += [F.min(f"min_{m}").alias(f"min_{m}"), F.max(f"max_{m}").alias(f"max_{m}"),
+                 F.avg(f"avg_{m}").alias(f"avg_{m}")]
+    return daily.join(placed, "sensor_id").groupBy("hive", "date").agg(*aggs)
+
+
 def silent_sensors(inventory: DataFrame, stats: DataFrame, day: date) -> DataFrame:
     """Inventory sensors with no window row on the UTC ``day``, with their number of inventory rows.
 

@@ -262,6 +262,12 @@ def radius_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(nearby, "sensor_id", "left_semi").select(*DAILY_COLUMNS))
 
 
+def hive_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site-level daily statistics: the stored daily rows grouped by the hives their sensors are in."""
+    t = _tables(spark, tables_dir)
+    return quality.hive_daily_summary(t.daily_rollup(), t.sensor_inventory())
+
+
 def silent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventory sensors without any window row on 3 March 2026."""
     t = _tables(spark, tables_dir)

@@ -165,6 +165,11 @@ FROM (SELECT sensor_id, lag(reading_time) OVER (PARTITION BY sensor_id ORDER BY
       FROM window_stats)
 WHERE last_before IS NOT NULL AND date_diff('microsecond', last_before, first_after) > 60000000"""
 
+HIVE_DAILY_SUMMARY_SQL = f"""
+SELECT hive, date, count(*) AS sensors, {DAILY_AGGREGATES}
+FROM daily_rollup JOIN (SELECT DISTINCT sensor_id, hive FROM sensor_inventory WHERE hive IS NOT NULL) USING (sensor_id)
+GROUP BY hive, date"""
+
 SILENT_SENSORS_SQL = """
 SELECT sensor_id, count(*) AS locations FROM sensor_inventory
 WHERE sensor_id NOT IN (

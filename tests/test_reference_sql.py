@@ -39,6 +39,7 @@ CHECKED = {
     "window_coverage_daily": ref.WINDOW_COVERAGE_DAILY_SQL,
     "silent_sensors": ref.SILENT_SENSORS_SQL,
     "window_stats_gaps": ref.WINDOW_STATS_GAPS_SQL,
+    "hive_daily_summary": ref.HIVE_DAILY_SUMMARY_SQL,
     "window_stats_anomalies": ref.WINDOW_STATS_ANOMALIES_SQL,
     "inventory_csv_scan": ref.INVENTORY_CSV_SCAN_SQL,
     "inventory_to_metadata": ref.INVENTORY_TO_METADATA_SQL,

@@ -162,3 +162,20 @@ def test_scan_bounds_prune_to_the_hours_needed(spark, scratch):
     plan = buffer.getvalue()
     pruning = plan[plan.index("PartitionFilters"):].split("]")[0]
     assert "hour" in pruning and "day" in pruning
+
+
+def test_hive_daily_summary_counts_moved_sensors_in_each_hive(spark):
+    from hivewatch.operators.quality import hive_daily_summary
+    from tests.builders import inventory
+    day = datetime(2026, 3, 2)
+    daily = daily_rows(spark, [("a", day, None, *measures(min_temperature=1.0, avg_temperature=2.0)),
+                               ("b", day, None, *measures(min_temperature=3.0, avg_temperature=4.0)),
+                               ("c", day, None, *measures(min_temperature=0.0))])
+    meta = [(None, "a", None, None, None, None, "t", "1", "North", "1", "x"),
+            (None, "a", None, None, None, None, "t", "2", "North", "2", "y"),
+            (None, "b", None, None, None, None, "t", "1", "North", "1", "x"),
+            (None, "b", None, None, None, None, "t", "5", "South", "1", "x")]
+    got = {r.hive: r for r in hive_daily_summary(daily, inventory(spark, meta)).collect()}
+    assert set(got) == {"1", "2"}
+    assert (got["1"].sensors, got["1"].min_temperature, got["1"].avg_temperature) == (2, 1.0, 3.0)
+    assert (got["2"].sensors, got["2"].avg_temperature) == (1, 2.0)

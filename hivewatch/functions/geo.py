@@ -7,32 +7,27 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hivewatch.functions.parsing import DECIMAL_PATTERN
+from hivewatch.functions.parsing import finite_decimal, has_fields
 
 EARTH_RADIUS_KM = 6371.0087714
 """Mean Earth radius used for distances, in kilometres."""
 
 
-def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+# White space ignored around each coordinate: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def parse_latlon(geolocation: Column | str) -> Column:
     """``struct(lat, lon)`` from ``"lat,lon"`` text; both null unless the text has exactly one comma,
-    each side (surrounding white space ignored) is a decimal number, |lat| <= 90 and |lon| <= 180."""
+    each side (surrounding white space ignored) is a plain decimal number, |lat| <= 90 and
+    |lon| <= 180.  Built from byte-level checks, so it stays cheap when Catalyst inlines it
+    into filters."""
     g = F.col(geolocation) if isinstance(geolocation, str) else geolocation
-    parts = F.split(g, ",", -1)
-    lat_text = _strip(F.try_element_at(parts, F.lit(1)))
-    lon_text = _strip(F.try_element_at(parts, F.lit(2)))
-    lat = lat_text.try_cast("double")
-    lon = lon_text.try_cast("double")
-    ok = (
-        (F.size(parts) == 2)
-        & F.coalesce(lat_text.rlike(DECIMAL_PATTERN), F.lit(False))
-        & F.coalesce(lon_text.rlike(DECIMAL_PATTERN), F.lit(False))
-        & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
-    )
-    ok = F.coalesce(ok, F.lit(False))
+    one_comma = has_fields(g, 2) & ~has_fields(g, 3)
+    lat = finite_decimal(F.btrim(F.substring_index(g, ",", 1), F.lit(_WHITE_SPACE)))
+    lon = finite_decimal(F.btrim(F.substring_index(g, ",", -1), F.lit(_WHITE_SPACE)))
+    ok = F.coalesce(one_comma & (F.abs(lat) <= 90) & (F.abs(lon) <= 180), F.lit(False))
     return F.struct(F.when(ok, lat).alias("lat"), F.when(ok, lon).alias("lon"))
 
 

@@ -1,9 +1,9 @@
 """Jobs that maintain the stored tables.
 
 Upserts read only the partitions the new rows touch, merge them with
-``merge_latest_non_null``, cut the lineage with a reliable ``checkpoint()`` (so the
-plan no longer reads the folder it is about to overwrite, and a lost executor
-recomputes from the checkpoint), and overwrite exactly those partitions.  An empty
+``merge_latest_non_null``, cut the lineage of the merged rows with a reliable
+``checkpoint()`` (so the plan no longer reads the folder it is about to overwrite, and a
+lost executor recomputes from the checkpoint), and overwrite exactly those partitions.  An empty
 set of new rows writes nothing.  A table is created on its first write.  The jobs
 assume one writer per table; readers may see a partly replaced set of partitions
 while a write commits.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,16 +65,23 @@ def upsert_window_stats(spark: SparkSession, table_path: str, updates: DataFrame
     partitions; 0 means nothing was written.
     """
     checkpoint_root(spark)
-    updates = _with_is_active(updates).checkpoint()
-    touched = _touched(window_partitions(updates), WINDOW_PARTITIONS)
-    if not touched:
-        return 0
-    if table_exists(spark, table_path):
-        stored = scan_window_partitions(spark, table_path, touched)
-    else:
-        stored = _empty(spark, updates, WINDOW_COLUMNS)
-    merged = merge_latest_non_null(stored, updates, WINDOW_KEY, MEASURES, order, ("is_active",))
-    write_window_stats(merged.select(*WINDOW_COLUMNS).checkpoint(), table_path, "overwrite_partitions")
+    # Persisted, not checkpointed: the updates are read twice (partition list, merge) and a
+    # lost block is recomputed from their durable source.  The merged rows are checkpointed
+    # below, which cuts the lineage to the partitions about to be overwritten.
+    updates = _with_is_active(updates).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = _touched(window_partitions(updates), WINDOW_PARTITIONS)
+        if not touched:
+            return 0
+        if table_exists(spark, table_path):
+            stored = scan_window_partitions(spark, table_path, touched)
+        else:
+            stored = _empty(spark, updates, WINDOW_COLUMNS)
+        merged = merge_latest_non_null(stored, updates, WINDOW_KEY, MEASURES, order, ("is_active",))
+        merged = merged.select(*WINDOW_COLUMNS).checkpoint()
+    finally:
+        updates.unpersist()
+    write_window_stats(merged, table_path, "overwrite_partitions")
     return len(touched)
 
 
@@ -83,16 +91,20 @@ def upsert_daily_rollup(spark: SparkSession, table_path: str, updates: DataFrame
     partitions the new rows touch are rewritten; no rows, no write.  Returns the number of
     touched partitions."""
     checkpoint_root(spark)
-    updates = _with_is_active(updates).checkpoint()
-    touched = _touched(daily_partitions(updates), DAILY_PARTITIONS)
-    if not touched:
-        return 0
-    if table_exists(spark, table_path):
-        stored = scan_daily_partitions(spark, table_path, touched)
-    else:
-        stored = _empty(spark, updates, DAILY_COLUMNS)
-    merged = merge_latest_non_null(stored, updates, DAILY_KEY, MEASURES, (), ("is_active",))
-    write_daily_rollup(merged.select(*DAILY_COLUMNS).checkpoint(), table_path, "overwrite_partitions")
+    updates = _with_is_active(updates).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = _touched(daily_partitions(updates), DAILY_PARTITIONS)
+        if not touched:
+            return 0
+        if table_exists(spark, table_path):
+            stored = scan_daily_partitions(spark, table_path, touched)
+        else:
+            stored = _empty(spark, updates, DAILY_COLUMNS)
+        merged = merge_latest_non_null(stored, updates, DAILY_KEY, MEASURES, (), ("is_active",))
+        merged = merged.select(*DAILY_COLUMNS).checkpoint()
+    finally:
+        updates.unpersist()
+    write_daily_rollup(merged, table_path, "overwrite_partitions")
     return len(touched)
 
 

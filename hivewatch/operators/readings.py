@@ -42,6 +42,16 @@ def _reject_reason(f) -> Column:
             .when(f["event_time"].isNull(), F.lit("bad_time")))
 
 
+def _once(lines: DataFrame, columns: dict) -> DataFrame:
+    """Project ``columns`` through a one-row generator so each is computed exactly once.
+
+    Catalyst would push a validity filter on projected columns below the projection and
+    inline their definitions, parsing the value and time twice per line; filters on a
+    generator's output stay above it.
+    """
+    return lines.select(F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def parse_readings(lines: DataFrame) -> DataFrame:
     """Typed readings from feed lines: one row per valid line, repeats kept.
 
@@ -52,11 +62,11 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     else null.  Works on batch and streaming frames alike.
     """
     f = _reading_fields(lines)
-    # Cheapest checks first: the conjunction stops at the first failure.
-    valid = f["enough"] & (f["sensor_id"] != "") & f["value"].isNotNull() & f["event_time"].isNotNull()
-    return lines.where(valid).select(
-        "offset", "arrived_at", *[f[c].alias(c) for c in
-                                  ("sensor_id", "is_active", "metric", "value", "event_time")])
+    parsed = _once(lines, {"offset": F.col("offset"), "arrived_at": F.col("arrived_at"), **f})
+    valid = (F.col("enough") & (F.col("sensor_id") != "") & F.col("value").isNotNull()
+             & F.col("event_time").isNotNull())
+    return parsed.where(valid).select("offset", "arrived_at", "sensor_id", "is_active", "metric",
+                                      "value", "event_time")
 
 
 def reading_line_rejects(lines: DataFrame) -> DataFrame:
@@ -65,8 +75,9 @@ def reading_line_rejects(lines: DataFrame) -> DataFrame:
     Together with ``parse_readings`` every line appears exactly once.
     """
     reason = _reject_reason(_reading_fields(lines))
-    return (lines.select("offset", "arrived_at", "line", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    tagged = _once(lines, {"offset": F.col("offset"), "arrived_at": F.col("arrived_at"),
+                           "line": F.col("line"), "reason": reason})
+    return tagged.where(F.col("reason").isNotNull())
 
 
 def filter_metric(readings: DataFrame, metrics: Iterable[str] = METRICS) -> DataFrame:

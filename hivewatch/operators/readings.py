@@ -85,18 +85,21 @@ def filter_metric(readings: DataFrame, metrics: Iterable[str] = METRICS) -> Data
     return readings.where(F.col("metric").isin(list(metrics)))
 
 
-def arrival_readings(lines: DataFrame, metrics: Iterable[str] = METRICS) -> DataFrame:
+def arrival_readings(lines: DataFrame, metrics: Iterable[str] = METRICS,
+                     clock: Column | None = None) -> DataFrame:
     """Readings timed by arrival: the line's own time field is never read.
 
     A line counts with at least four fields, a non-empty sensor, a metric in ``metrics``
-    and a finite decimal value; ``event_time`` is ``arrived_at``.
+    and a finite decimal value.  ``event_time`` is ``clock`` when given (for example
+    ``current_timestamp()`` for the receiver's processing time), else ``arrived_at``.
     """
     f = _reading_fields(lines)
     valid = (has_fields("line", 4) & (f["sensor_id"] != "") & f["metric"].isin(list(metrics))
              & f["value"].isNotNull())
+    event_time = clock if clock is not None else F.col("arrived_at")
     return lines.where(valid).select(
         "offset", "arrived_at", *[f[c].alias(c) for c in ("sensor_id", "is_active", "metric", "value")],
-        F.col("arrived_at").alias("event_time"))
+        event_time.alias("event_time"))
 
 
 def reading_dedup(lines: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from hivewatch.streaming.feed import (
     arrival_window_stream, dedup_stream, feed_stream, sliding_window_stream, start_dedup_merge,
-    start_feed_copy,
+    start_feed_copy, text_line_stream,
     start_reject_quarantine, start_stat_writes_merge, start_stream_to_files,
     start_window_table_merge, stat_writes_stream,
 )
 
 __all__ = [
     "arrival_window_stream", "dedup_stream", "feed_stream", "sliding_window_stream",
-    "start_dedup_merge",
+    "start_dedup_merge", "text_line_stream",
     "start_feed_copy", "start_reject_quarantine", "start_stat_writes_merge",
     "start_stream_to_files", "start_window_table_merge", "stat_writes_stream",
 ]

@@ -194,3 +194,16 @@ def test_stat_writes_stream_equals_batch_upsert(spark, scratch):
                               streamed_table, f"{scratch}/ck").awaitTermination()
     assert_same_rows([tuple(r) for r in scan_window_stats(spark, streamed_table).collect()],
                      [tuple(r) for r in scan_window_stats(spark, expected_table).collect()])
+
+
+def test_text_files_stream_with_processing_clock(spark, scratch, tmp_path):
+    from pyspark.sql import functions as F
+    # Invented feed text: two readings and a malformed line.
+    (tmp_path / "feed.txt").write_text("s1,true,humidity,40.5,x\ns1,true,humidity,oops,x\ns2,false,movement,7,x\n")
+    lines = S.text_line_stream(spark, "text", path=str(tmp_path))
+    stats = S.arrival_window_stream(lines, clock=F.current_timestamp())
+    table = f"{scratch}/window_stats"
+    S.start_window_table_merge(stats, table, f"{scratch}/ck", output_mode="update").awaitTermination()
+    rows = scan_window_stats(spark, table).collect()
+    assert {r.sensor_id for r in rows} == {"s1", "s2"} and len(rows) == 20
+    assert {r.max_humidity for r in rows if r.sensor_id == "s1"} == {40.5}

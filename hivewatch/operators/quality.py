@@ -51,20 +51,27 @@ def window_stats_gaps(stats: DataFrame, slide_seconds: int = 60) -> DataFrame:
 
     One row per pair of consecutive stored windows of a sensor that lie more than one slide
     apart: ``last_before`` and ``first_after`` are the windows on either side and
-    ``missing_windows`` the number of whole slides between them.  A per-sensor window
-    ordered by time; a sensor's group holds at most one row per minute of the calendar, so
-    group size is bounded by the time span, not by the feed volume.
+    ``missing_windows`` the number of whole slides between them.
+
+    No task orders a sensor's whole history: gaps inside a UTC day come from a window
+    partitioned by sensor and day, and gaps across midnight from one (first, last) row per
+    sensor and day, ordered per sensor.
     """
-    w = Window.partitionBy("sensor_id").orderBy("reading_time")
-    step = F.unix_micros("reading_time") - F.unix_micros(F.col("last_before"))
-    return (stats.select("sensor_id", "reading_time")
-            .withColumn("last_before", F.lag("reading_time").over(w))
-            .where(F.col("last_before").isNotNull())
-            .withColumn("_gap", step)
-            .where(F.col("_gap") > F.lit(slide_seconds * 1_000_000))
-            .select("sensor_id", "last_before", F.col("reading_time").alias("first_after"),
-                    (F.floor((F.col("_gap") - 1) / F.lit(slide_seconds * 1_000_000))).cast("long")
-                    .alias("missing_windows")))
+    slide = slide_seconds * 1_000_000
+    rows = stats.select("sensor_id", "reading_time", utc_date("reading_time").alias("_day"))
+    in_day = Window.partitionBy("sensor_id", "_day").orderBy("reading_time")
+    within = (rows.withColumn("last_before", F.lag("reading_time").over(in_day))
+              .select("sensor_id", "last_before", F.col("reading_time").alias("first_after")))
+    days = rows.groupBy("sensor_id", "_day").agg(F.min("reading_time").alias("_first"),
+                                                   F.max("reading_time").alias("_last"))
+    by_day = Window.partitionBy("sensor_id").orderBy("_day")
+    across = (days.withColumn("last_before", F.lag("_last").over(by_day))
+              .select("sensor_id", "last_before", F.col("_first").alias("first_after")))
+    step = F.unix_micros("first_after") - F.unix_micros("last_before")
+    return (within.unionByName(across)
+            .where(F.col("last_before").isNotNull() & (step > F.lit(slide)))
+            .select("sensor_id", "last_before", "first_after",
+                    F.floor((step - 1) / F.lit(slide)).cast("long").alias("missing_windows")))
 
 
 def hive_daily_summary(daily: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -179,3 +179,13 @@ def test_hive_daily_summary_counts_moved_sensors_in_each_hive(spark):
     assert set(got) == {"1", "2"}
     assert (got["1"].sensors, got["1"].min_temperature, got["1"].avg_temperature) == (2, 1.0, 3.0)
     assert (got["2"].sensors, got["2"].avg_temperature) == (1, 2.0)
+
+
+def test_window_gaps_across_midnight(spark):
+    from hivewatch.operators.quality import window_stats_gaps
+    times = [datetime(2026, 3, 1, 23, 58), datetime(2026, 3, 2, 0, 0), datetime(2026, 3, 2, 0, 1),
+             datetime(2026, 3, 4, 0, 0), datetime(2026, 3, 4, 0, 1)]
+    rows = [("s", None, t, *measures()) for t in times]
+    got = sorted((r.last_before, r.first_after, r.missing_windows)
+                 for r in window_stats_gaps(window_rows(spark, rows)).collect())
+    assert got == [(times[0], times[1], 1), (times[2], times[3], 2878)]

@@ -444,40 +444,46 @@ def _run(query) -> None:
 def reading_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed consumed as a stream and passed through unchanged."""
     work = work_dir(spark, "feed-copy")
-    _run(streams.start_feed_copy(_feed(spark, tables_dir), f"{work}/lines", f"{work}/checkpoint"))
-    return read_stored(spark, f"{work}/lines")
+    lines = _feed(spark, tables_dir)
+    _run(streams.start_feed_copy(lines, f"{work}/lines", f"{work}/checkpoint"))
+    return read_stored(spark, f"{work}/lines", lines.schema)
 
 
 def stream_reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected feed lines quarantined continuously by a stream."""
     work = work_dir(spark, "stream-rejects")
-    _run(streams.start_reject_quarantine(_feed(spark, tables_dir), f"{work}/quarantine",
-                                         f"{work}/checkpoint"))
-    return read_stored(spark, f"{work}/quarantine")
+    lines = _feed(spark, tables_dir)
+    _run(streams.start_reject_quarantine(lines, f"{work}/quarantine", f"{work}/checkpoint"))
+    return read_stored(spark, f"{work}/quarantine", reading_line_rejects_schema(lines))
 
 
 def stream_dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed without copies resent within thirty minutes, as a stream."""
     work = work_dir(spark, "stream-dedup")
-    _run(streams.start_dedup_merge(_feed(spark, tables_dir), f"{work}/lines", f"{work}/checkpoint"))
-    return read_stored(spark, f"{work}/lines").select("offset", "arrived_at", "line")
+    lines = _feed(spark, tables_dir)
+    _run(streams.start_dedup_merge(lines, f"{work}/lines", f"{work}/checkpoint"))
+    return read_stored(spark, f"{work}/lines", lines.schema)
 
 
 def stream_sliding_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event-time window statistics as a stream with two minutes of lateness, written to files."""
     work = work_dir(spark, "stream-windows")
-    _run(streams.start_stream_to_files(streams.sliding_window_stream(_feed(spark, tables_dir)),
-                                       f"{work}/windows", f"{work}/checkpoint"))
-    return read_stored(spark, f"{work}/windows").select(*WINDOW_COLUMNS)
+    stats = streams.sliding_window_stream(_feed(spark, tables_dir))
+    _run(streams.start_stream_to_files(stats, f"{work}/windows", f"{work}/checkpoint"))
+    return read_stored(spark, f"{work}/windows", stats.schema)
 
 
 def stream_arrival_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival-time windows in update mode, each emission merged into a fresh window table."""
     work = work_dir(spark, "stream-arrival")
     path = f"{work}/window_stats"
-    _run(streams.start_window_table_merge(streams.arrival_window_stream(_feed(spark, tables_dir)),
-                                          path, f"{work}/checkpoint", output_mode="update"))
-    return scan_window_stats(spark, path)
+    stats = streams.arrival_window_stream(_feed(spark, tables_dir))
+    _run(streams.start_window_table_merge(stats, path, f"{work}/checkpoint", output_mode="update"))
+    return read_stored(spark, path, stats.schema)
+
+
+def reading_line_rejects_schema(lines: DataFrame):
+    return readings.reading_line_rejects(lines).schema
 
 
 def window_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,10 +132,17 @@ def scan_daily_partitions(spark: SparkSession, path: str, values) -> DataFrame:
     return _to_instants(raw, DAILY_ROLLUP_SCHEMA)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Any table written by this library, with its stored wall-clock columns turned into instants."""
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Any table written by this library, with its stored wall-clock columns turned into instants.
+
+    With ``schema`` (the in-memory form), a table that has no data files yet, such as the
+    output of a stream that consumed an empty feed, reads as an empty frame of that schema.
+    """
+    if schema is not None and not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
-    return _to_instants(df, df.schema)
+    out = _to_instants(df, df.schema)
+    return out.select(*schema.fieldNames()) if schema is not None else out
 
 
 def read_stored_range(spark: SparkSession, path: str, column: str, lo: datetime) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Text fields are indexed as lower-cased word tokens and locations as numeric
 coordinates once, in ``search_table``; the predicates then run as plain filters.
-Radius search first applies a latitude band, which reaches the Parquet scan of a
-written searchable table as a pushed range filter, before the exact haversine test.
+On a written searchable table, radius search first applies a latitude band, which
+reaches the Parquet scan as a pushed range filter, before the exact haversine test.
 """
 
 from __future__ import annotations
@@ -55,11 +55,13 @@ def search_geo_radius(df: DataFrame, lat: float, lon: float, km: float) -> DataF
 
     Rows without valid coordinates never match.  A larger radius never loses a row.
     """
+    stored_coords = "lat" in df.columns and "lon" in df.columns
     rows = _with_coords(df)
+    if stored_coords:
+        # On a searchable table the band reaches the Parquet scan as a pushed range filter.
+        rows = rows.where(latitude_band(F.col("lat"), lat, km))
     distance = haversine_km(F.col("lat"), F.col("lon"), lat, lon)
-    return (rows.where(latitude_band(F.col("lat"), lat, km))
-            .withColumn("distance_km", distance)
-            .where(F.col("distance_km") <= F.lit(float(km))))
+    return rows.withColumn("distance_km", distance).where(F.col("distance_km") <= F.lit(float(km)))
 
 
 def search_text(df: DataFrame, field: str, term: str) -> DataFrame:

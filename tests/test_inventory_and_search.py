@@ -180,3 +180,20 @@ def test_written_views_are_sorted_by_their_keys(spark, scratch):
         files = sorted(glob.glob(f"{paths[view]}/part-*.parquet"))
         keys = [tuple(r[c] for c in key) for f in files for r in pq.read_table(f).to_pylist()]
         assert len(keys) == 60 and keys == sorted(keys), view
+
+
+def test_radius_on_searchable_table_pushes_latitude_band(spark, scratch):
+    import contextlib
+    import io
+
+    from hivewatch.sources.tables import read_stored
+    meta = inventory(spark, [_meta(f"h{h}", hive=h) for h in SITES])
+    jobs.write_search_table(meta, f"{scratch}/searchable")
+    table = read_stored(spark, f"{scratch}/searchable")
+    hits = S.search_geo_radius(table, 37.238754, -76.509674, 500)
+    assert {r.sensor_id for r in hits.collect()} == {"h2", "h4"}
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        hits.explain()
+    pushed = buffer.getvalue().split("PushedFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(lat" in pushed and "LessThanOrEqual(lat" in pushed

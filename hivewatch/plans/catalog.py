@@ -3,7 +3,7 @@
 Each function takes a session and a folder holding the project's tables as
 ``<name>.parquet`` (``reading_lines``, ``inventory_lines``, ``sensor_inventory``,
 ``window_stats``, ``stat_writes``, ``daily_rollup``) and returns a DataFrame.  The
-parameters are the standard ones of each report (the notebook's demo searches, the
+parameters are the standard ones of each report (the demo searches, the
 rollup day of 3 March 2026, and so on).  Jobs that write tables never touch the
 input folder: they copy the stored table they maintain into a fresh folder under the
 session's shared checkpoint root, run against that copy, and return the result read
@@ -36,7 +36,7 @@ def _utc(*args) -> datetime:
 ROLLUP_AS_OF = _utc(2026, 3, 3, 10, 0, 0)
 UPSERT_AS_OF = _utc(2026, 3, 1, 6, 0, 0)
 SILENT_DAY = date(2026, 3, 3)
-# The notebook's demo search: the hive-4 site and a 500 km radius.
+# The demo search point: the hive-4 site, and a 500 km radius.
 SITE_LAT, SITE_LON = 37.238754, -76.509674
 DEMO_RADIUS_KM = 500.0
 
@@ -416,13 +416,13 @@ def search_compound(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_demo_hive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The notebook's field search: first ten rows of hive 4 by the table key."""
+    """Demo field search: the first ten rows of hive 4 by the table key."""
     rows = search.search_field(_tables(spark, tables_dir).sensor_inventory(), {"hive": "4"})
     return search.search_limit(rows, 10).select("sensor_id", "hive", "wing", "floor")
 
 
 def search_demo_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The notebook's radius search: first hundred rows within 500 km of the hive-4 site."""
+    """Demo radius search: the first hundred rows within 500 km of the hive-4 site."""
     rows = search.search_geo_radius(_tables(spark, tables_dir).sensor_inventory(),
                                     SITE_LAT, SITE_LON, DEMO_RADIUS_KM)
     return search.search_limit(rows, 100).select(

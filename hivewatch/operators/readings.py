@@ -150,7 +150,7 @@ def reject_rates(lines: DataFrame) -> DataFrame:
 
 
 def late_readings(readings: DataFrame, lateness_seconds: int = 120,
-                  blocks: int | None = None) -> DataFrame:
+                  blocks: int | None = None, offsets: DataFrame | None = None) -> DataFrame:
     """Readings more than ``lateness_seconds`` behind the event-time front of the feed.
 
     The front of a reading is the greatest ``event_time`` among readings with a smaller
@@ -158,13 +158,16 @@ def late_readings(readings: DataFrame, lateness_seconds: int = 120,
     one task.  Offsets are cut into contiguous blocks at approximate quantiles (a short
     list of bounds on the driver); each block's maximum is taken, an exclusive running
     maximum over the few block maxima gives each block's incoming front, and a running
-    maximum inside each block finishes the prefix.
+    maximum inside each block finishes the prefix.  Any offsets give correct blocks, so
+    ``offsets`` (for example the raw feed, read for its ``offset`` column alone) can supply
+    the quantiles without parsing the feed an extra time.
     """
     spark = readings.sparkSession
     n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = readings.select("offset", "sensor_id", "event_time")
     probs = [i / n_blocks for i in range(1, n_blocks)]
-    bounds = sorted(set(rows.approxQuantile("offset", probs, 0.25 / n_blocks))) if probs else []
+    source = (offsets if offsets is not None else rows).select("offset")
+    bounds = sorted(set(source.approxQuantile("offset", probs, 0.25 / n_blocks))) if probs else []
     blocked = rows.withColumn("_block", offset_block(F.col("offset"), bounds))
     block_max = blocked.groupBy("_block").agg(F.max("event_time").alias("_block_max"))
     # One row per block, bounded by the number of blocks: a single-partition window and a

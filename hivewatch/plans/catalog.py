@@ -80,7 +80,8 @@ def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings more than two minutes behind the feed's event-time front, which a watermarked stream may drop."""
-    return readings.late_readings(_readings(spark, tables_dir))
+    lines = _tables(spark, tables_dir).reading_lines()
+    return readings.late_readings(readings.parse_readings(lines), offsets=lines)
 
 
 def reading_counts_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:

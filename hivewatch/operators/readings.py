@@ -21,8 +21,8 @@ def _reading_fields(lines: DataFrame):
     """The parsed fields of a feed line as column expressions.
 
     Fields are cut with ``substring_index`` rather than a full split, and lengths are byte
-    lengths: Catalyst inlines these expressions into the pushed-down validity filter, so
-    each must be cheap.
+    lengths, so each stays cheap wherever Catalyst inlines it into a pushed-down filter
+    (metric filters, the arrival-time validity check).
     """
     active = F.lower(nth_field("line", 2))
     return {

@@ -3,8 +3,8 @@
 Each function takes a session and a folder holding the project's tables as
 ``<name>.parquet`` (``reading_lines``, ``inventory_lines``, ``sensor_inventory``,
 ``window_stats``, ``stat_writes``, ``daily_rollup``) and returns a DataFrame.  The
-parameters are the standard ones of each report (the demo searches, the
-rollup day of 3 March 2026, and so on).  Jobs that write tables never touch the
+parameters are the standard ones of each report (the demo searches, a rollup as of
+3 March 2026, and so on).  Jobs that write tables never touch the
 input folder: they copy the stored table they maintain into a fresh folder under the
 session's shared checkpoint root, run against that copy, and return the result read
 back.

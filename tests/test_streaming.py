@@ -207,3 +207,20 @@ def test_text_files_stream_with_processing_clock(spark, scratch, tmp_path):
     rows = scan_window_stats(spark, table).collect()
     assert {r.sensor_id for r in rows} == {"s1", "s2"} and len(rows) == 20
     assert {r.max_humidity for r in rows if r.sensor_id == "s1"} == {40.5}
+
+
+def test_event_time_state_stays_bounded(spark, scratch):
+    # Invented steady feed: three sensors, one reading every 10 seconds for two hours.
+    rows, t = [], START
+    for i in range(720):
+        t += timedelta(seconds=10)
+        rows.append((i + 1, t, f"s{i % 3},true,humidity,{i % 50},{t:%Y-%m-%d %H:%M:%S}"))
+    _write_chunks(f"{scratch}/in", rows, 8)
+    query = S.start_stream_to_files(
+        S.sliding_window_stream(S.feed_stream(spark, f"{scratch}/in", max_files_per_trigger=1)),
+        f"{scratch}/out", f"{scratch}/ck")
+    query.awaitTermination()
+    state_rows = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress
+                  if p.get("stateOperators")]
+    assert state_rows and max(state_rows) <= 3 * 40
+    assert read_stored(spark, f"{scratch}/out").count() > 3 * 100

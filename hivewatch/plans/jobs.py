@@ -73,9 +73,8 @@ def upsert_window_stats(spark: SparkSession, table_path: str, updates: DataFrame
         touched = _touched(window_partitions(updates), WINDOW_PARTITIONS)
         if not touched:
             return 0
-        if table_exists(spark, table_path):
-            stored = scan_window_partitions(spark, table_path, touched)
-        else:
+        stored = scan_window_partitions(spark, table_path, touched)
+        if stored is None:
             stored = _empty(spark, updates, WINDOW_COLUMNS)
         merged = merge_latest_non_null(stored, updates, WINDOW_KEY, MEASURES, order, ("is_active",))
         merged = merged.select(*WINDOW_COLUMNS).checkpoint()
@@ -96,9 +95,8 @@ def upsert_daily_rollup(spark: SparkSession, table_path: str, updates: DataFrame
         touched = _touched(daily_partitions(updates), DAILY_PARTITIONS)
         if not touched:
             return 0
-        if table_exists(spark, table_path):
-            stored = scan_daily_partitions(spark, table_path, touched)
-        else:
+        stored = scan_daily_partitions(spark, table_path, touched)
+        if stored is None:
             stored = _empty(spark, updates, DAILY_COLUMNS)
         merged = merge_latest_non_null(stored, updates, DAILY_KEY, MEASURES, (), ("is_active",))
         merged = merged.select(*DAILY_COLUMNS).checkpoint()

@@ -120,16 +120,38 @@ def partition_filter(partitions, values) -> Column:
     return label.isin(["/".join(str(v) for v in t) for t in values])
 
 
-def scan_window_partitions(spark: SparkSession, path: str, values) -> DataFrame:
-    """Rows of the given ``(day, hour)`` partitions of a window table written by this library."""
-    raw = spark.read.parquet(path).where(partition_filter(WINDOW_PARTITIONS, values))
-    return _to_instants(raw, WINDOW_STATS_SCHEMA)
+def _partition_glob(path: str, partitions, values) -> str:
+    """A glob naming only the directories of the given partition values (a superset when there
+    are several columns; ``partition_filter`` then keeps the exact combinations)."""
+    parts = []
+    for i, column in enumerate(partitions):
+        choices = sorted({str(v[i]) for v in values})
+        parts.append(f"{column}={{{','.join(choices)}}}")
+    return "/".join([path.rstrip("/")] + parts)
+
+
+def _scan_partitions(spark: SparkSession, path: str, partitions, values,
+                     schema: T.StructType) -> DataFrame | None:
+    """Rows of the given partitions, listing only their directories instead of the whole
+    table; None when none of them exists yet."""
+    try:
+        raw = (spark.read.option("basePath", path)
+               .parquet(_partition_glob(path, partitions, values)))
+    except AnalysisException:
+        return None
+    return _to_instants(raw.where(partition_filter(partitions, values)), schema)
 
 
-def scan_daily_partitions(spark: SparkSession, path: str, values) -> DataFrame:
-    """Rows of the given ``(day,)`` partitions of a daily table written by this library."""
-    raw = spark.read.parquet(path).where(partition_filter(DAILY_PARTITIONS, values))
-    return _to_instants(raw, DAILY_ROLLUP_SCHEMA)
+def scan_window_partitions(spark: SparkSession, path: str, values) -> DataFrame | None:
+    """Rows of the given ``(day, hour)`` partitions of a window table written by this library,
+    or None when none of them exists."""
+    return _scan_partitions(spark, path, WINDOW_PARTITIONS, values, WINDOW_STATS_SCHEMA)
+
+
+def scan_daily_partitions(spark: SparkSession, path: str, values) -> DataFrame | None:
+    """Rows of the given ``(day,)`` partitions of a daily table written by this library, or None
+    when none of them exists."""
+    return _scan_partitions(spark, path, DAILY_PARTITIONS, values, DAILY_ROLLUP_SCHEMA)
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

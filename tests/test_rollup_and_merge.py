@@ -189,3 +189,27 @@ def test_window_gaps_across_midnight(spark):
     got = sorted((r.last_before, r.first_after, r.missing_windows)
                  for r in window_stats_gaps(window_rows(spark, rows)).collect())
     assert got == [(times[0], times[1], 1), (times[2], times[3], 2878)]
+
+
+def test_upsert_reads_only_exact_touched_partitions(spark, scratch):
+    table = f"{scratch}/window_stats"
+    stored = window_rows(spark, [
+        ("s", None, datetime(2026, 3, 2, 10, 5), *measures(min_humidity=1.0)),
+        ("s", None, datetime(2026, 3, 2, 11, 5), *measures(min_humidity=2.0)),
+        ("s", None, datetime(2026, 3, 3, 10, 5), *measures(min_humidity=3.0)),
+    ])
+    write_window_stats(stored, table, "overwrite")
+    # Touches (2 March, 10h) which exists and (3 March, 11h) which does not; the glob over
+    # days x hours also matches (2 March, 11h) and (3 March, 10h), which must stay as they are.
+    kept = {h: sorted(os.listdir(f"{table}/day={d}/hour={h}"))
+            for d, h in (("2026-03-02", 11), ("2026-03-03", 10))}
+    writes = write_rows(spark, [
+        (1, datetime(2026, 3, 4), "s", datetime(2026, 3, 2, 10, 5), *measures(max_humidity=9.0)),
+        (1, datetime(2026, 3, 4), "s", datetime(2026, 3, 3, 11, 5), *measures(max_humidity=8.0)),
+    ])
+    assert jobs.upsert_window_stats(spark, table, writes, order=("written_at", "batch_id")) == 2
+    assert sorted(os.listdir(f"{table}/day=2026-03-02/hour=11")) == kept[11]
+    assert sorted(os.listdir(f"{table}/day=2026-03-03/hour=10")) == kept[10]
+    got = sorted((r.reading_time, r.min_humidity, r.max_humidity) for r in scan_window_stats(spark, table).collect())
+    assert got == [(datetime(2026, 3, 2, 10, 5), 1.0, 9.0), (datetime(2026, 3, 2, 11, 5), 2.0, None),
+                   (datetime(2026, 3, 3, 10, 5), 3.0, None), (datetime(2026, 3, 3, 11, 5), None, 8.0)]

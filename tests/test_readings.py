@@ -163,3 +163,17 @@ def test_approx_distinct_sensors_within_five_percent(spark, data_root):
     for r in rows:
         assert r.readings == r.n
         assert abs(r.sensors_estimate - r.exact) <= 0.05 * r.exact
+
+
+def test_feed_text_files_parse(spark, tmp_path):
+    from hivewatch.sources.files import read_feed_files
+    # Invented feed text file: two valid readings, one malformed line.
+    (tmp_path / "feed.txt").write_text("s1,true,humidity,40.5,2026-03-02 10:00:00\n"
+                                       "s1,true,humidity,oops,2026-03-02 10:00:01\n"
+                                       "s2,false,movement,7,2026-03-02 10:00:02\n")
+    lines = read_feed_files(spark, str(tmp_path))
+    offsets = [r.offset for r in lines.orderBy("offset").collect()]
+    assert len(set(offsets)) == 3
+    parsed = R.parse_readings(lines).collect()
+    assert sorted(r.sensor_id for r in parsed) == ["s1", "s2"]
+    assert [r.reason for r in R.reading_line_rejects(lines).collect()] == ["bad_value"]

@@ -13,7 +13,7 @@ from hivewatch.llm.hashing import SPACE, text_bytes, word_spans
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
-_COLUMN_BYTES = 8 << 20     # text tokenised at a time
+_COLUMN_BYTES = 4 << 20     # text tokenised at a time
 
 
 def vocabulary(name: str = VOCABULARY, folder: str | None = None) -> str:

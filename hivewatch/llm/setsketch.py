@@ -204,3 +204,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies, on pairs of words."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), size=2)
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies, that with the smallest id.
+
+    Rows that share an id count as one document, which stays if any of them does.
+    """
+    judged = near_duplicates(docs, doc_id, text, size, percent).groupBy(doc_id).agg(F.max("kept").alias("kept"))
+    dropped = cut(judged.where(~F.col("kept")).select(doc_id))
+    return docs.join(dropped, doc_id, "left_anti").select(*[f"`{c}`" for c in docs.columns])

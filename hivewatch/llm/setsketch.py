@@ -152,8 +152,10 @@ def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFr
                .dropDuplicates(["node"])
                .select("node", "text").mapInArrow(listed, "node long, shingles binary"))
     # First each set's most similar partner; then all pairs that would still join components.
-    best = stars.groupBy("a").agg(F.max("estimate").alias("estimate")).join(stars, ["a", "estimate"])
-    found = cut(_confirmed(best.where(F.col("estimate") >= least), sets, percent))
+    likely = stars.where(F.col("estimate") >= least)
+    best = (likely.groupBy("a").agg(F.max("estimate").alias("estimate")).join(likely, ["a", "estimate"])
+            .groupBy("a").agg(F.min("b").alias("b")))
+    found = cut(_confirmed(best, sets, percent))
     roots = connected_components(found)
     root = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
     apart = lambda pairs: pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where(

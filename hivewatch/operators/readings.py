@@ -107,12 +107,11 @@ def reading_dedup(lines: DataFrame) -> DataFrame:
 
     Lines compare character for character.  A map-side partial aggregate collapses
     repeats (blank lines included) before the shuffle, so a very common line costs one
-    row per task.
+    row per task.  A larger offset never arrived earlier, so both minimums are of one row.
     """
-    first = F.min(F.struct("offset", "arrived_at"))
     return (lines.groupBy("line")
-            .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
-            .select("line", "_first.offset", "_first.arrived_at", "copies"))
+            .agg(F.min("offset").alias("offset"), F.min("arrived_at").alias("arrived_at"),
+                 F.count(F.lit(1)).alias("copies")))
 
 
 def reading_counts_per_sensor(readings: DataFrame) -> DataFrame:

@@ -240,17 +240,15 @@ def daily_rollup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily job: roll up 2 March and merge into the daily table, skipping an empty day."""
-    work, window_path = _seed_window_table(spark, tables_dir, "daily-rollup-job")
-    path = _seed_daily_table(spark, tables_dir, work)
-    jobs.daily_rollup_job(spark, window_path, path, ROLLUP_AS_OF)
+    path = _seed_daily_table(spark, tables_dir, work_dir(spark, "daily-rollup-job"))
+    jobs.daily_rollup_job(spark, _tables(spark, tables_dir).path("window_stats"), path, ROLLUP_AS_OF)
     return scan_daily_rollup(spark, path)
 
 
 def daily_rollup_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows for every day the window table covers, merged into the daily table."""
-    work, window_path = _seed_window_table(spark, tables_dir, "daily-rollup-backfill")
-    path = _seed_daily_table(spark, tables_dir, work)
-    jobs.daily_rollup_backfill(spark, window_path, path)
+    path = _seed_daily_table(spark, tables_dir, work_dir(spark, "daily-rollup-backfill"))
+    jobs.daily_rollup_backfill(spark, _tables(spark, tables_dir).path("window_stats"), path)
     return scan_daily_rollup(spark, path)
 
 

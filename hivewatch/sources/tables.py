@@ -133,11 +133,15 @@ def _partition_glob(path: str, partitions, values) -> str:
 def _scan_partitions(spark: SparkSession, path: str, partitions, values,
                      schema: T.StructType) -> DataFrame | None:
     """Rows of the given partitions, listing only their directories instead of the whole
-    table; None when none of them exists yet."""
+    table; None when none of them exists yet.  A table stored without these partitions is an
+    error, as its rows would be taken for missing."""
     try:
         raw = (spark.read.option("basePath", path)
                .parquet(_partition_glob(path, partitions, values)))
-    except AnalysisException:
+    except AnalysisException as error:
+        _expect_missing(error)
+        if table_exists(spark, path) and not set(partitions) <= set(spark.read.parquet(path).columns):
+            raise ValueError(f"{path} is not partitioned by {', '.join(partitions)}") from None
         return None
     return _to_instants(raw.where(partition_filter(partitions, values)), schema)
 
@@ -176,11 +180,19 @@ def read_stored_range(spark: SparkSession, path: str, column: str, lo: datetime)
     return _to_instants(raw, raw.schema)
 
 
+def _expect_missing(error: AnalysisException) -> None:
+    """Raises ``error`` again unless it says that there is no such folder or no data file in it."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds data files; any other trouble with reading it is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        _expect_missing(error)
         return False
 
 

@@ -6,11 +6,12 @@ from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from hivewatch.operators import readings as R
 from hivewatch.operators import windows as W
 from hivewatch.plans import jobs
-from hivewatch.sources.tables import read_stored, scan_window_stats, write_window_stats
+from hivewatch.sources.tables import read_stored, scan_window_stats, write_window_stats, write_table
 from hivewatch.streaming import feed as S
 from tests.builders import feed, measures, window_rows, write_rows
 from tests.rows import assert_same_rows
@@ -178,9 +179,10 @@ def test_stat_writes_stream_equals_batch_upsert(spark, scratch):
 
     folder = f"{scratch}/writes"
     os.makedirs(folder)
-    writes.sort(key=lambda w: (w[1], w[0]))
-    for i in range(0, len(writes), 20):
-        part = writes[i:i + 20]
+    # Batches are split over files, and the replayed one comes after all newer ones.
+    writes = sorted(writes[:60], key=lambda w: (w[1], w[0])) + writes[60:]
+    for i in range(0, len(writes), 13):
+        part = writes[i:i + 13]
         cols = list(zip(*part))
         table = pa.table({"batch_id": pa.array(cols[0], pa.int64()),
                           "written_at": pa.array(cols[1], pa.timestamp("us")),
@@ -190,7 +192,7 @@ def test_stat_writes_stream_equals_batch_upsert(spark, scratch):
         path = f"{folder}/w-{i:05d}.parquet"
         pq.write_table(table, path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    S.start_stat_writes_merge(S.stat_writes_stream(spark, folder, max_files_per_trigger=2),
+    S.start_stat_writes_merge(S.stat_writes_stream(spark, folder, max_files_per_trigger=1),
                               streamed_table, f"{scratch}/ck").awaitTermination()
     assert_same_rows([tuple(r) for r in scan_window_stats(spark, streamed_table).collect()],
                      [tuple(r) for r in scan_window_stats(spark, expected_table).collect()])
@@ -224,3 +226,24 @@ def test_event_time_state_stays_bounded(spark, scratch):
                   if p.get("stateOperators")]
     assert state_rows and max(state_rows) <= 3 * 40
     assert read_stored(spark, f"{scratch}/out").count() > 3 * 100
+
+
+def test_windows_close_while_only_unknown_metrics_arrive(spark, scratch):
+    start = datetime(2026, 3, 2, 10)
+    rows = [(i, start + timedelta(minutes=i),
+             f"s1,true,{'humidity' if i < 5 else 'pressure'},{i},{start + timedelta(minutes=i):%Y-%m-%d %H:%M:%S}")
+            for i in range(30)]
+    _write_chunks(f"{scratch}/in", rows, 3)
+    S.start_stream_to_files(S.sliding_window_stream(S.feed_stream(spark, f"{scratch}/in")),
+                            f"{scratch}/windows", f"{scratch}/ck").awaitTermination()
+    closed = W.window_stats(R.parse_readings(feed(spark, rows))).collect()
+    assert_same_rows([tuple(r) for r in read_stored(spark, f"{scratch}/windows").collect()],
+                     [tuple(r) for r in closed])
+
+
+def test_merging_into_an_unpartitioned_table_is_refused(spark, scratch):
+    stored = window_rows(spark, [("s1", True, datetime(2026, 3, 2, 1, 5), *measures(min_humidity=1.0))])
+    write_table(stored, f"{scratch}/plain")
+    with pytest.raises(ValueError, match="not partitioned"):
+        jobs.upsert_window_stats(spark, f"{scratch}/plain", stored.drop("is_active"))
+    assert scan_window_stats(spark, f"{scratch}/plain").count() == 1

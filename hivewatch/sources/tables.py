@@ -187,12 +187,11 @@ def _expect_missing(error: AnalysisException) -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds data files; any other trouble with reading it is raised."""
+    """Whether ``path`` can be read as a table."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException as error:
-        _expect_missing(error)
+    except AnalysisException:
         return False
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hivewatch.functions.parsing import field, split_fields, strict_date
@@ -112,3 +112,24 @@ def sensor_moves(inventory: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("wing")).alias("wings"),
         F.sort_array(F.collect_set("floor")).alias("floors"))
         .where(F.col("locations") > 1))
+
+
+def sensor_placement_history(lines: DataFrame) -> DataFrame:
+    """Each sensor's stays: the loads' successive places (hive, wing, floor), and since when.
+
+    In each load the last valid line of a sensor gives its place; loads that do not list it
+    change nothing.  ``valid_to`` is the start of the sensor's next stay, null for its present
+    place.  Lines are reduced to one row per sensor and load before they are ordered.
+    """
+    fields = split_fields("line")
+    rows = _validity(lines.select("line_no", "load_id", "loaded_at", F.size(fields).alias("n_fields"), *[
+        field(fields, INVENTORY_FIELDS.index(c) + 1).alias(c) for c in ("sensor_id", "hive", "wing", "floor")]))
+    placed = rows.where(F.col("reason").isNull()).groupBy("sensor_id", "load_id").agg(
+        F.max_by(F.struct("loaded_at", F.struct("hive", "wing", "floor").alias("place")), "line_no").alias("last"))
+    in_order = Window.partitionBy("sensor_id").orderBy("from_load")
+    stays = (placed.select("sensor_id", F.col("load_id").alias("from_load"), "last.*")
+             .withColumn("_before", F.lag("place").over(in_order))
+             .where(~F.col("place").eqNullSafe(F.col("_before"))))
+    return stays.select(
+        "sensor_id", "from_load", F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_order).alias("valid_to"), "place.*")

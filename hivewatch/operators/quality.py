@@ -92,6 +92,24 @@ def hive_daily_summary(daily: DataFrame, inventory: DataFrame) -> DataFrame:
     return daily.join(placed, "sensor_id").groupBy("hive", "date").agg(*aggs)
 
 
+def sensor_hive_deviation(daily: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per hive, daily label, sensor and metric: the daily mean and its distance from the hive's median.
+
+    A sensor counts toward every hive the inventory places it in.  Means that are null, NaN or
+    infinite take no part.  The exact median counts equal values together on the map side, and
+    holds at most the sensors of one hive.
+    """
+    placed = inventory.select("sensor_id", "hive").where(F.col("hive").isNotNull()).distinct()
+    means = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"avg_{m}").alias("value")) for m in METRICS])
+    values = (daily.select("sensor_id", "date", F.inline(means))
+              .where(~F.isnan("value") & (F.abs("value") < F.lit(float("inf")))).join(placed, "sensor_id"))
+    group = ["hive", "date", "metric"]
+    medians = values.groupBy(*group).agg(F.count(F.lit(1)).alias("sensors"), F.median("value").alias("hive_median"))
+    return values.join(medians, group).select(
+        "hive", "date", "sensor_id", "metric", "value", "sensors", "hive_median",
+        (F.col("value") - F.col("hive_median")).alias("deviation"))
+
+
 def silent_sensors(inventory: DataFrame, stats: DataFrame, day: date) -> DataFrame:
     """Inventory sensors with no window row on the UTC ``day``, with their number of inventory rows.
 

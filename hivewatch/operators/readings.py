@@ -11,7 +11,8 @@ from hivewatch.functions.parsing import (
     finite_decimal, has_fields, last_field, nth_field, strict_datetime,
 )
 from hivewatch.functions.time import utc_date
-from hivewatch.schemas import METRICS
+from hivewatch.operators.windows import window_stats
+from hivewatch.schemas import METRICS, WINDOW_KEY
 
 # Reasons a feed line is refused, checked in this order.
 REJECT_REASONS = ("too_few_fields", "empty_id", "bad_value", "bad_time")
@@ -148,52 +149,50 @@ def reject_rates(lines: DataFrame) -> DataFrame:
             .withColumn("rate", F.col("rejected") / F.col("lines")))
 
 
-def late_readings(readings: DataFrame, lateness_seconds: int = 120,
-                  blocks: int | None = None, offsets: DataFrame | None = None) -> DataFrame:
+def late_readings(readings: DataFrame, lateness_seconds: int = 120, block: int = 65_536) -> DataFrame:
     """Readings more than ``lateness_seconds`` behind the event-time front of the feed.
 
     The front of a reading is the greatest ``event_time`` among readings with a smaller
-    offset: a prefix maximum in offset order, computed without moving the feed through
-    one task.  Offsets are cut into contiguous blocks at approximate quantiles (a short
-    list of bounds on the driver); each block's maximum is taken, an exclusive running
-    maximum over the few block maxima gives each block's incoming front, and a running
-    maximum inside each block finishes the prefix.  Any offsets give correct blocks, so
-    ``offsets`` (for example the raw feed, read for its ``offset`` column alone) can supply
-    the quantiles without parsing the feed an extra time.
+    offset.  It is computed in blocks of ``block`` consecutive offsets.  Offsets are unique, so
+    a block holds at most that many readings however long the feed is.
     """
-    spark = readings.sparkSession
-    n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = readings.select("offset", "sensor_id", "event_time")
-    probs = [i / n_blocks for i in range(1, n_blocks)]
-    source = (offsets if offsets is not None else rows).select("offset")
-    bounds = sorted(set(source.approxQuantile("offset", probs, 0.25 / n_blocks))) if probs else []
-    blocked = rows.withColumn("_block", offset_block(F.col("offset"), bounds))
-    block_max = blocked.groupBy("_block").agg(F.max("event_time").alias("_block_max"))
-    # One row per block, bounded by the number of blocks: a single-partition window and a
-    # broadcast of that size are safe.
-    incoming = block_max.select(
-        "_block",
-        F.max("_block_max").over(
-            Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_incoming"))
-    within = Window.partitionBy("_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    fronts = (blocked.withColumn("_local", F.max("event_time").over(within))
-              .join(F.broadcast(incoming), "_block")
-              .withColumn("front", F.greatest(F.col("_local"), F.col("_incoming"))))
+    fronts = _with_front(rows, "offset", "event_time", block)
     lag = (F.unix_micros("front") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     late = F.col("event_time") < F.col("front") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
     return fronts.where(late).select("offset", "sensor_id", "event_time", "front",
                                      lag.alias("lag_seconds"))
 
 
-def offset_block(offset: Column, bounds: list) -> Column:
-    """The number of ``bounds`` (sorted) at or below ``offset``: a binary search written as
-    nested conditions, so each row costs log2(len(bounds)) comparisons."""
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(offset < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-    return search(0, len(bounds))
+def _with_front(rows: DataFrame, order: str, value: str, block: int, levels: int = 2) -> DataFrame:
+    """Adds ``front``, the greatest ``value`` among rows with a smaller ``order``.
+
+    Each block takes the running maximum of its own rows and the front of the blocks before
+    it, which is found in the same way from one row per block.  After two levels one task
+    orders a single row for every ``block`` squared of the feed's offsets.
+    """
+    before = (Window.unboundedPreceding, -1)
+    if levels == 0:
+        return rows.withColumn("front", F.max(value).over(Window.orderBy(order).rowsBetween(*before)))
+    number, greatest = f"_block{levels}", f"_greatest{levels}"
+    blocked = rows.withColumn(number, F.expr(f"`{order}` div {int(block)}"))
+    maxima = blocked.groupBy(number).agg(F.max(value).alias(greatest))
+    incoming = _with_front(maxima, number, greatest, block, levels - 1).select(
+        number, F.col("front").alias("_incoming"))
+    within = Window.partitionBy(number).orderBy(order).rowsBetween(*before)
+    return (blocked.withColumn("_own", F.max(value).over(within)).join(incoming, number)
+            .withColumn("front", F.greatest("_own", "_incoming")).drop(number, "_own", "_incoming"))
+
+
+def windows_to_repair(readings: DataFrame, lateness_seconds: int = 120) -> DataFrame:
+    """Window statistics, over all readings, of the windows that hold a late reading of their sensor.
+
+    Only readings of sensors and windows with a late reading are aggregated.
+    """
+    known = filter_metric(readings)
+    late = late_readings(readings, lateness_seconds).select("offset")
+    touched = window_stats(known.join(late, "offset", "left_semi")).select(*WINDOW_KEY)
+    return window_stats(known).join(touched, list(WINDOW_KEY), "left_semi")
 
 
 def approx_daily_distinct_sensors(readings: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -8,6 +8,7 @@ reaches the Parquet scan as a pushed range filter, before the exact haversine te
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -127,3 +128,14 @@ def search_compound(df: DataFrame, *, term: tuple[str, str] | None = None,
         rows = rows.withColumn("distance_km", F.lit(None).cast("double"))
     rows = rows.select(*METADATA_COLUMNS, "distance_km")
     return search_limit(rows, n) if n is not None else rows
+
+
+def saved_searches(df: DataFrame, searches: dict[str, dict]) -> DataFrame:
+    """Every hit of every named search: its name, the row's key and the distance.
+
+    Each search holds the keyword arguments of ``search_compound``, and filters the table on
+    its own, so that its bounds reach the scan.
+    """
+    found = [search_compound(df, **predicates).select(F.lit(name).alias("search"), *METADATA_KEY, "distance_km")
+             for name, predicates in searches.items()]
+    return functools.reduce(DataFrame.union, found)

@@ -23,7 +23,7 @@ from hivewatch.plans import jobs
 from hivewatch.schemas import DAILY_COLUMNS, METADATA_COLUMNS, WINDOW_COLUMNS
 from hivewatch.session import work_dir
 from hivewatch.sources.tables import (
-    TableSet, read_stored, scan_daily_rollup, scan_window_stats, write_daily_rollup, write_table,
+    TableSet, read_stored, scan_daily_rollup, scan_window_stats, write_daily_rollup, write_sensor_inventory,
     write_window_stats,
 )
 from hivewatch.streaming import feed as streams
@@ -81,7 +81,7 @@ def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings more than two minutes behind the feed's event-time front, which a watermarked stream may drop."""
     lines = _tables(spark, tables_dir).reading_lines()
-    return readings.late_readings(readings.parse_readings(lines), offsets=lines)
+    return readings.late_readings(readings.parse_readings(lines))
 
 
 def reading_counts_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,6 +165,13 @@ def _seed_window_table(spark, tables_dir, name) -> tuple[str, str]:
     return work, path
 
 
+def late_window_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored windows that late readings belong to, computed anew and merged into the window table."""
+    _, path = _seed_window_table(spark, tables_dir, "late-window-repair")
+    jobs.late_window_repair(spark, _tables(spark, tables_dir).reading_lines(), path)
+    return scan_window_stats(spark, path)
+
+
 def _seed_daily_table(spark, tables_dir, work) -> str:
     path = f"{work}/daily_rollup"
     write_daily_rollup(_tables(spark, tables_dir).daily_rollup(), path, "overwrite")
@@ -267,6 +274,12 @@ def hive_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.hive_daily_summary(t.daily_rollup(), t.sensor_inventory())
 
 
+def sensor_hive_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each sensor's daily means lie from the medians of its hives."""
+    t = _tables(spark, tables_dir)
+    return quality.sensor_hive_deviation(t.daily_rollup(), t.sensor_inventory())
+
+
 def silent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventory sensors without any window row on 3 March 2026."""
     t = _tables(spark, tables_dir)
@@ -295,7 +308,7 @@ def inventory_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _seed_metadata(spark, tables_dir, name) -> tuple[str, str]:
     work = work_dir(spark, name)
     path = f"{work}/sensor_metadata"
-    write_table(_tables(spark, tables_dir).sensor_inventory(), path, "overwrite")
+    write_sensor_inventory(_tables(spark, tables_dir).sensor_inventory(), path)
     return work, path
 
 
@@ -321,6 +334,11 @@ def inventory_load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       t.sensor_inventory())
 
 
+def sensor_placement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each sensor was installed and since when, traced through the inventory loads."""
+    return inv.sensor_placement_history(_tables(spark, tables_dir).inventory_lines())
+
+
 def sensor_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensors held at more than one location, with their hives, wings and floors."""
     return inv.sensor_moves(_tables(spark, tables_dir).sensor_inventory())
@@ -370,6 +388,22 @@ def search_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, path)
 
 
+SAVED_SEARCHES = {
+    "service": {"term": ("maintenance_history", "service")},
+    "near_hive_4": {"radius": (SITE_LAT, SITE_LON, DEMO_RADIUS_KM)},
+    "date_line": {"radius": (0.0, -179.95, 50.0)},
+    "hive_4_retiring": {"equals": {"hive": "4"}, "date_range": (
+        "retirement_date", _utc(2028, 1, 1, 0, 0, 0), _utc(2028, 12, 31, 23, 59, 59))},
+}
+
+
+def saved_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hits of four saved searches, answered from a freshly written search table."""
+    path = f"{work_dir(spark, 'saved-searches')}/search_table"
+    jobs.write_search_table(_tables(spark, tables_dir).sensor_inventory(), path)
+    return search.saved_searches(read_stored(spark, path), SAVED_SEARCHES)
+
+
 def search_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventory rows matching exact field values (temperature sensors in hive 4)."""
     return search.search_field(_tables(spark, tables_dir).sensor_inventory(),

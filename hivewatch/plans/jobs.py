@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hivewatch.functions.time import day_bounds
 from hivewatch.operators.inventory import inventory_line_rejects, inventory_to_metadata, merge_metadata
 from hivewatch.operators.merge import merge_latest_non_null
-from hivewatch.operators.readings import parse_readings, reading_line_rejects
+from hivewatch.operators.readings import parse_readings, reading_line_rejects, windows_to_repair
 from hivewatch.operators.rollup import daily_rollup_all_days, filter_rollup_day, rollup_day_rows
 from hivewatch.operators.search import search_table
 from hivewatch.operators.views import write_lookup_views
@@ -32,8 +32,8 @@ from hivewatch.schemas import (
 from hivewatch.session import checkpoint_root
 from hivewatch.sources.tables import (
     DAILY_PARTITIONS, WINDOW_PARTITIONS, daily_partitions, read_sensor_inventory,
-    scan_daily_partitions, scan_window_partitions, scan_window_stats, table_exists,
-    window_partitions, write_daily_rollup, write_table, write_window_stats,
+    scan_daily_partitions, scan_window_partitions, scan_window_stats, stored_inventory,
+    window_partitions, write_daily_rollup, write_sensor_inventory, write_table, write_window_stats,
 )
 
 log = logging.getLogger(__name__)
@@ -145,6 +145,20 @@ def window_stats_backfill(spark: SparkSession, lines: DataFrame, window_path: st
     return upsert_window_stats(spark, window_path, window_stats(parse_readings(lines)))
 
 
+def late_window_repair(spark: SparkSession, lines: DataFrame, window_path: str) -> int:
+    """Recompute the windows that late readings belong to and merge them into the window table.
+
+    Returns the number of repaired windows; without late readings nothing is written.
+    """
+    checkpoint_root(spark)
+    repaired = windows_to_repair(parse_readings(lines)).checkpoint()
+    count = repaired.count()
+    log.info("repaired %d windows with late readings", count)
+    if count:
+        upsert_window_stats(spark, window_path, repaired)
+    return count
+
+
 def write_reading_rejects(lines: DataFrame, quarantine_path: str) -> None:
     """Write the feed lines ``parse_readings`` refuses, with their reasons, to a quarantine table."""
     write_table(reading_line_rejects(lines), quarantine_path, "overwrite")
@@ -156,18 +170,17 @@ def write_inventory_rejects(lines: DataFrame, quarantine_path: str) -> None:
 
 
 def _stored_metadata(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    if table_exists(spark, path):
-        return read_sensor_inventory(spark, path)
-    return _empty(spark, like, METADATA_COLUMNS)
+    stored = stored_inventory(spark, path)
+    return _empty(spark, like, METADATA_COLUMNS) if stored is None else stored
 
 
 def metadata_upsert(spark: SparkSession, metadata_path: str, new_rows: DataFrame) -> DataFrame:
     """Merge typed inventory rows (with ``load_id``) into the metadata table at ``metadata_path``,
     creating it on first write.  An equal six-column key replaces the whole row; applying the
-    same load twice gives the same table.  Returns the merged table as read back."""
+    same load twice gives the same table, and a failed write leaves the old one.  Returns the merged table as read back."""
     checkpoint_root(spark)
     merged = merge_metadata(_stored_metadata(spark, metadata_path, new_rows), new_rows)
-    write_table(merged.checkpoint(), metadata_path, "overwrite")
+    write_sensor_inventory(merged.checkpoint(), metadata_path)
     return read_sensor_inventory(spark, metadata_path)
 
 

@@ -416,3 +416,44 @@ DAILY_ROLLUP_UPSERT_SQL = _daily_merge(
 DAILY_ROLLUP_BACKFILL_SQL = _daily_merge(
     "SELECT sensor_id, CAST(CAST(reading_time AS DATE) + 1 AS TIMESTAMP) AS date, CAST(NULL AS BOOLEAN) AS is_active, "
     f"{DAILY_AGGREGATES} FROM window_stats GROUP BY sensor_id, CAST(reading_time AS DATE)")
+
+# Windows with a late reading of their sensor, computed anew over all readings.
+LATE_WINDOW_REPAIR_SQL = (f"""WITH late AS ({LATE_READINGS_SQL}),
+stats AS ({WINDOW_STATS_SQL}), parsed AS ({PARSE_READINGS_SQL}),
+late_known AS (
+  SELECT DISTINCT p.sensor_id, p.event_time FROM parsed p JOIN late l ON l."offset" = p."offset"
+  WHERE p.metric IN ('temperature', 'humidity', 'movement')
+),
+repaired AS (
+  SELECT * FROM stats s WHERE EXISTS (
+    SELECT 1 FROM late_known l WHERE l.sensor_id = s.sensor_id
+    AND l.event_time >= s.reading_time - INTERVAL 10 MINUTE AND l.event_time < s.reading_time)
+)
+SELECT sensor_id, is_active, reading_time, """ + MEASURE_LIST + " FROM (" +
+    _latest_non_null_merge("SELECT * FROM window_stats", "SELECT * FROM repaired",
+                           "sensor_id, reading_time", "z := 0") + ")")
+
+SENSOR_HIVE_DEVIATION_SQL = """WITH means AS (
+  SELECT sensor_id, date, 'temperature' AS metric, avg_temperature AS value FROM daily_rollup
+  UNION ALL SELECT sensor_id, date, 'humidity', avg_humidity FROM daily_rollup
+  UNION ALL SELECT sensor_id, date, 'movement', avg_movement FROM daily_rollup
+)
+SELECT hive, date, sensor_id, metric, value, count(*) OVER g AS sensors,
+       median(value) OVER g AS hive_median, value - median(value) OVER g AS deviation
+FROM means JOIN (SELECT DISTINCT sensor_id, hive FROM sensor_inventory WHERE hive IS NOT NULL) USING (sensor_id)
+WHERE isfinite(value) WINDOW g AS (PARTITION BY hive, date, metric)"""
+
+SENSOR_PLACEMENT_HISTORY_SQL = f"""WITH {INVENTORY_ROWS},
+placed AS (
+  SELECT r.sensor_id, r.load_id, l.loaded_at, r.hive, r.wing, r.floor
+  FROM inventory_rows r JOIN inventory_lines l ON l.line_no = r.line_no
+  QUALIFY row_number() OVER (PARTITION BY r.sensor_id, r.load_id ORDER BY r.line_no DESC) = 1
+),
+stays AS (
+  SELECT * FROM placed
+  QUALIFY lag(struct_pack(hive, wing, floor)) OVER (PARTITION BY sensor_id ORDER BY load_id)
+          IS DISTINCT FROM struct_pack(hive, wing, floor)
+)
+SELECT sensor_id, load_id AS from_load, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY sensor_id ORDER BY load_id) AS valid_to, hive, wing, floor
+FROM stays"""

@@ -23,6 +23,7 @@ from hivewatch.schemas import (
 
 WINDOW_PARTITIONS = ("day", "hour")
 DAILY_PARTITIONS = ("day",)
+INVENTORY_PARTITION = "part"
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -257,6 +258,28 @@ def _write(df: DataFrame, columns, partitions, cluster_by, path: str, mode: str)
     writer.parquet(path)
 
 
+def stored_inventory(spark: SparkSession, path: str) -> DataFrame | None:
+    """The sensor metadata table at ``path``, or None when there is none yet."""
+    try:
+        columns = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        _expect_missing(error)
+        return None
+    if INVENTORY_PARTITION not in columns:
+        raise ValueError(f"{path} was not written by write_sensor_inventory")
+    return read_sensor_inventory(spark, path)
+
+
+def write_sensor_inventory(df: DataFrame, path: str) -> None:
+    """Replace the sensor metadata table, which stays whole if the write fails.
+
+    All rows lie in one partition.  Spark stages its files and swaps them in once all are written.
+    """
+    (_stored_form(df, df.columns).withColumn(INVENTORY_PARTITION, F.lit(0))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(INVENTORY_PARTITION).parquet(path))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write an unpartitioned table in the stored form (UTC wall-clock timestamps)."""
     _stored_form(df, df.columns).write.mode(mode).parquet(path)

@@ -2,6 +2,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from hivewatch.operators import readings as R
@@ -104,7 +105,8 @@ def test_reading_dedup_keeps_first_arrival(spark):
     assert got == {"a": (1, 2), "b": (2, 1), "": (4, 2), "a\r": (5, 1)}
 
 
-def test_late_readings_match_brute_force(spark):
+@pytest.mark.parametrize("block", [7, 65_536])
+def test_late_readings_match_brute_force(spark, block):
     rng = random.Random(7)
     base = datetime(2026, 3, 2, 12, 0, 0)
     lines, t = [], base
@@ -113,8 +115,10 @@ def test_late_readings_match_brute_force(spark):
         event = t - timedelta(seconds=rng.choice([0, 0, 0, 30, 200, 3000]))
         lines.append(f"s{rng.randint(1, 5)},true,humidity,1,{event:%Y-%m-%d %H:%M:%S}")
     rng.shuffle(lines)
-    readings = R.parse_readings(feed(spark, lines))
-    got = {r.offset: (r.front, r.lag_seconds) for r in R.late_readings(readings, blocks=7).collect()}
+    # Uneven gaps: some blocks are full, most are empty.
+    offsets = sorted(rng.sample(range(1000), 250) + rng.sample(range(10 ** 6, 10 ** 9), 150))
+    readings = R.parse_readings(feed(spark, [(n, base, line) for n, line in zip(offsets, lines)]))
+    got = {r.offset: (r.front, r.lag_seconds) for r in R.late_readings(readings, block=block).collect()}
     rows = sorted(readings.select("offset", "event_time").collect())
     expected, front = {}, None
     for r in rows:

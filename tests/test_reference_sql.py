@@ -71,6 +71,9 @@ CHECKED = {
     "daily_rollup_job": ref.DAILY_ROLLUP_JOB_SQL,
     "daily_rollup_upsert": ref.DAILY_ROLLUP_UPSERT_SQL,
     "daily_rollup_backfill": ref.DAILY_ROLLUP_BACKFILL_SQL,
+    "late_window_repair": ref.LATE_WINDOW_REPAIR_SQL,
+    "sensor_hive_deviation": ref.SENSOR_HIVE_DEVIATION_SQL,
+    "sensor_placement_history": ref.SENSOR_PLACEMENT_HISTORY_SQL,
 }
 ORDERED = {"sensors_by_hive", "sensors_by_type", "sensors_by_id", "sensors_by_geolocation",
            "search_limit", "search_compound", "search_demo_hive", "search_demo_radius"}

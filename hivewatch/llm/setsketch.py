@@ -20,6 +20,8 @@ BASE = 1.001                # ratio of neighbouring register values
 RATE = 20.0                 # of the exponential values; keeps registers of small sets above 0
 NO_ID = -(1 << 63)          # stands for a null id
 SLACK = 0.13                # 4.5 standard errors of an estimate at similarity 0.8
+HASH_BYTES = 6              # of a shingle in a full set; two of 100,000 are alike once in 50,000 sets
+BLOCK = 1024                # sets of a large band that are compared with as many others at a time
 
 
 @functools.cache
@@ -115,14 +117,49 @@ def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .mapInArrow(estimate, "a long, b long, estimate double"))
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """A set's hashes, cut to six bytes each."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
+    whole[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return whole.view("<u8").ravel()
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of each two sets' intersection, as a matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, item, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(item, kind="stable")
+    order = order[times[item[order]] > 1]
+    owner, item = owner[order], (np.cumsum(times > 1) - 1)[item[order]]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int((times > 1).sum()), 4096):
+        a, b = np.searchsorted(item, (first, first + 4096))
+        held = np.zeros((len(sets), item[b - 1] - first + 1), np.float32)
+        held[owner[a:b], item[a:b] - first] = 1
+        both += held @ held.T
+    both = both.astype(np.int64)
+    np.fill_diagonal(both, [len(s) for s in sets])
+    return both
+
+
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sets are similar enough to which others."""
+    both, sizes = overlaps(sets), np.array([len(s) for s in sets])
+    return 100 * both >= percent * (sizes[:, None] + sizes - both)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                both = len(np.intersect1d(left, right, assume_unique=True))
+            for left, right in zip(batch.column(2), batch.column(3)):
+                left, right = _unpacked(left.as_py()), _unpacked(right.as_py())
+                both = len(np.intersect1d(left, right))
                 linked.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
     sides = [sets.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab"]
@@ -130,49 +167,66 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def _joining(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of roots that a link between two sets of one slice joins.
+
+    ``members`` has slice, root and shingles.  A task holds one slice at a time.
+    """
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        roots = np.array([r for r, _ in rows], np.int64)
+        a, b = np.nonzero(_linked([_unpacked(s) for _, s in rows], percent) & (roots[:, None] < roots))
+        found = np.unique(np.stack([roots[a], roots[b]]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, rows = None, []
+        for batch in batches:
+            for key, root, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                if key != current and rows:
+                    yield links(rows)
+                    rows = []
+                current = key
+                rows.append((root, shingles.as_py()))
+        if rows:
+            yield links(rows)
+    return (members.select("slice", "root", "shingles").repartition("slice").sortWithinPartitions("slice")
+            .mapInArrow(compare, "a long, b long"))
+
+
 def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Components (node, root) of the sets that have a similar one."""
-    bands = cut(_banded(nodes))
-    # Every band compares its sets with one of them, another in each band.
-    shared = bands.groupBy("band").agg(F.count("*").alias("sets"), F.expr("min(node ^ band) ^ band").alias("b"))
-    shared = cut(shared.where("sets > 1"))
-    least = percent / 100 - SLACK
-    stars = cut(_estimated(bands.join(shared, "band").where("node <> b").select(F.col("node").alias("a"), "b")
-                           .distinct(), nodes))
+    bands = _banded(nodes)
+    shared = bands.groupBy("band").agg(F.count("*").alias("sets"), F.min("node").alias("b")).where("sets > 1")
+    bands = cut(bands.join(shared, "band").select("band", "node", "b"))
     # The sets of everything that shares a band, made anew from the texts.
-    involved = bands.join(shared, "band", "left_semi").select("node").distinct().join(nodes, "node")
+    involved = bands.select("node").distinct().join(nodes.select("node", "id", "fingerprint"), "node")
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), size)], pa.binary())],
+                [batch.column(0), pa.array([_packed(s) for s in shingle_sets(batch.column(1), size)], pa.binary())],
                 ["node", "shingles"])
 
-    sets = cut(docs.join(involved.select("id", "node", "fingerprint"), ["id", "fingerprint"])
-               .dropDuplicates(["node"])
+    sets = cut(docs.join(involved, ["id", "fingerprint"]).dropDuplicates(["node"])
                .select("node", "text").mapInArrow(listed, "node long, shingles binary"))
-    # First each set's most similar partner; then all pairs that would still join components.
-    likely = stars.where(F.col("estimate") >= least)
-    best = (likely.groupBy("a").agg(F.max("estimate").alias("estimate")).join(likely, ["a", "estimate"])
-            .groupBy("a").agg(F.min("b").alias("b")))
+    # First every set is held against the likeliest of the sets that lead its bands.
+    stars = bands.where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    likely = _estimated(stars, nodes).where(F.col("estimate") >= percent / 100 - SLACK)
+    best = likely.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
     found = cut(_confirmed(best, sets, percent))
-    roots = connected_components(found)
-    root = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
-    apart = lambda pairs: pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where(
-        F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    # Sets on a group's fringe resemble its most central set if any, so each band's sets are
-    # also compared with the one that has the most similar partners.
-    close = stars.where(F.col("estimate") >= percent / 100)
-    central = close.select("a").union(close.select("b")).toDF("node").groupBy("node").agg(
-        F.count("*").alias("partners"))
-    within = bands.join(shared.select("band"), "band").join(central, "node", "left").fillna(0, ["partners"])
-    most = within.groupBy("band").agg(F.max("partners").alias("partners"))
-    hubs = within.join(most, ["band", "partners"]).groupBy("band").agg(F.min("node").alias("b"))
-    fringe = apart(within.join(hubs, "band").where("node <> b").select(F.col("node").alias("a"), "b").distinct())
-    more = fringe.join(stars, ["a", "b"], "left_anti")
-    rest = apart(stars.where(F.col("estimate") >= least)).union(
-        _estimated(more, nodes).where(F.col("estimate") >= least).select("a", "b"))
-    return connected_components(found.union(_confirmed(rest.distinct(), sets, percent)))
+    # Then all sets of a band are compared, unless they are in one component already.
+    placed = bands.select("band", "node").join(connected_components(found), "node", "left").withColumn(
+        "root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("band").agg(F.count("*").alias("sets"), F.min("root").alias("least"),
+                                       F.max("root").alias("most")).where("least < most")
+    # Large bands are cut into blocks, and each two blocks meet in a slice.
+    blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("own")) | (F.col("blocks") == 1))
+    members = (placed.join(mixed.select("band", blocks.alias("blocks")), "band").withColumn("own", own)
+               .withColumn("other", F.explode(others))
+               .select("node", "root", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("slice")))
+    return connected_components(found.union(_joining(members.join(sets, "node"), percent)))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
@@ -186,12 +240,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     alone.  Null ids come before all others.  Rows that share an id and a set are copies of one document and all kept or not.
 
     Copies of a set count as one from the start, so large groups of them cost nothing more.
+    Every two sets that share a band are either in one component by then or compared in full.
+    That work grows with the square of the number of sets in a band only where many of them
+    resemble each other without being linked.
     """
     whole = docs.select(F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(NO_ID)).alias("id"),
                         F.col(f"`{text}`").alias("text"), F.xxhash64(F.col(f"`{text}`")).alias("fingerprint"))
     sketches = cut(_sketched(whole, size))
-    copies = sketches.where("n > 0").groupBy("node").agg(F.min("id").alias("id"))
-    nodes = cut(sketches.join(copies, ["node", "id"]).dropDuplicates(["node"]))
+    nodes = cut(sketches.where("n > 0").groupBy("node").agg(
+        F.min(F.struct("id", "fingerprint")).alias("first"), F.first("n").alias("n"),
+        F.first("registers").alias("registers")).select("node", "first.*", "n", "registers"))
     roots = _links(whole, nodes, size, percent)
     placed = nodes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("id").alias("component_id"))

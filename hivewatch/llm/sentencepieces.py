@@ -50,10 +50,12 @@ class PieceCoder:
         self._known: dict[str, bytes] = {}
         # Pieces that merging never makes cannot occur.
         self._made = {p for p in self._ids if self._merged(p) == [p]}
-        # The longest piece with a given end; few ends have long ones.
-        self._longest: dict[str, int] = {}
+        # The lengths of the pieces that end in three given characters, the longest first.
+        lengths: dict[str, set[int]] = {}
         for piece in self._made:
-            self._longest[piece[-2:]] = max(len(piece), self._longest.get(piece[-2:], 1))
+            if len(piece) > 2:
+                lengths.setdefault(piece[-3:], {2, 1}).add(len(piece))
+        self._lengths = {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
 
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text, by merging neighbours, the best-scored first."""
@@ -76,6 +78,7 @@ class PieceCoder:
     def words(self, distinct: Iterable[str]) -> dict[str, bytes]:
         """The ids of each word as little-endian 32-bit numbers."""
         result, before, last = {}, "", [""]
+        made, lengths, pairs = self._made, self._lengths, self._pairs
         for word in sorted(distinct):
             shared = 0
             for a, b in zip(before, word):
@@ -84,10 +87,15 @@ class PieceCoder:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self._longest.get(word[max(end - 2, 0):end], 1)), end):
+                for length in lengths.get(word[max(end - 3, 0):end], (2, 1)):
+                    start = end - length
+                    if start < 0:
+                        continue
                     piece = word[start:end]
-                    if (piece in self._made or end - start == 1) and (not start or self._fits(last[start], piece)):
-                        break
+                    if piece in made or length == 1:
+                        fits = pairs.get((last[start], piece)) if start else True
+                        if fits or fits is None and self._fits(last[start], piece):
+                            break
                 last.append(piece)
             end, ids = len(word), []
             while end:
@@ -103,7 +111,7 @@ class PieceCoder:
         marked = [_MARKED.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         distinct = set().union(*marked)
         if len(self._known) > _REMEMBERED:
-            self._known.clear()
+            self._known = {w: self._known[w] for w in distinct.intersection(self._known)}
         self._known.update(self.words(distinct.difference(self._known)))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4") for words in marked]
 

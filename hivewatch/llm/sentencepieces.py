@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,14 +50,20 @@ class PieceCoder:
             self._bytes[self._first_byte + value] = bytes([value])
         self._pairs: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
-        # Pieces that merging never makes cannot occur.
-        self._made = {p for p in self._ids if self._merged(p) == [p]}
-        # The lengths of the pieces that end in three given characters, the longest first.
+
+    @functools.cached_property
+    def _made(self) -> set[str]:
+        """The pieces that can occur: merging makes them from their own text."""
+        return {p for p in self._ids if self._merged(p) == [p]}
+
+    @functools.cached_property
+    def _lengths(self) -> dict[str, tuple[int, ...]]:
+        """The lengths of the pieces that end in three given characters, the longest first."""
         lengths: dict[str, set[int]] = {}
         for piece in self._made:
             if len(piece) > 2:
                 lengths.setdefault(piece[-3:], {2, 1}).add(len(piece))
-        self._lengths = {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
+        return {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
 
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text, by merging neighbours, the best-scored first."""
@@ -136,7 +144,7 @@ def _replaced(df: DataFrame, source: str, target: str, kind: str, convert) -> Da
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = pa.array(convert(batch.column(batch.num_columns - 1)), arrow)
+            made = convert(batch.column(batch.num_columns - 1)).cast(arrow)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], [*others, target])
 
     given = df.select(*[f"`{c}`" for c in others], F.col(f"`{source}`").alias("_source"))
@@ -146,7 +154,7 @@ def _replaced(df: DataFrame, source: str, target: str, kind: str, convert) -> Da
 
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the ids of each text's pieces; none for null or empty texts."""
-    def convert(column: pa.Array) -> list:
+    def convert(column: pa.Array) -> pa.Array:
         texts, result, chunk, size = [t or "" for t in column.to_pylist()], [], [], 0
         for t in texts:
             chunk.append(t)
@@ -154,14 +162,19 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str =
             if size > _COLUMN_CHARS:
                 result += _coder(model).encode(chunk)
                 chunk, size = [], 0
-        return result + _coder(model).encode(chunk)
+        result += _coder(model).encode(chunk)
+        ends = np.cumsum([0, *map(len, result)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, "<u4"), *result]).view("<i4"))
     return _replaced(docs, text, ids, "array<int>", convert)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "text") -> DataFrame:
-    """``encoded`` with the text its ids stand for; empty for null."""
-    return _replaced(encoded, ids, text, "string",
-                     lambda column: [_coder(model).decode(x or []) for x in column.to_pylist()])
+    """``encoded`` with the text its ids stand for; empty for null.  Null ids stand for nothing."""
+    def convert(column: pa.Array) -> pa.Array:
+        values = column.flatten().fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array([_coder(model).decode(values[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
+    return _replaced(encoded, ids, text, "string", convert)
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -80,9 +80,10 @@ def base_failed() -> Column:
 # Usual spread of each statistic below which a difference says nothing about quality.  Most
 # clean text has no symbols and no repeats at all, so their own spread is 0.
 FLOORS = (0.05, 0.01, 0.15, 0.15, 0.03)
-COVERAGE = 0.75     # share of a group's documents its estimate is fitted to
-# Variance of a normal sample over that of its innermost 75 percent, in five dimensions.
-CONSISTENCY = 1.41
+# Share of a group's documents its estimate is fitted to.  Up to as many others may be junk.
+COVERAGE = 0.5
+# Variance of a normal sample over that of its innermost half, in five dimensions.
+CONSISTENCY = 1.91
 CUTOFF = 30.0       # squared distance; a normal vector exceeds it once in 60,000 times
 _X = tuple(f"_x{i}" for i in range(len(FLOORS)))
 
@@ -127,7 +128,7 @@ def robust_estimates(vectors: DataFrame, steps: int = 2) -> DataFrame:
     """Centre and covariance factor of each ``_group`` by minimum covariance determinant.
 
     Starts from medians and quartiles, then repeatedly refits mean and covariance to the
-    three quarters of the group nearest to the last estimate.  Each step can only shrink the
+    half of the group nearest to the last estimate.  Each step can only shrink the
     determinant.  All documents take part in every step.
     """
     quartiles = vectors.groupBy("_group").agg(*[

@@ -46,6 +46,14 @@ def test_outliers_go_and_usual_texts_stay(spark):
     assert judge_statistics(text_statistics(docs.limit(0))).count() == 0
 
 
+def test_a_source_with_much_junk_is_still_cleaned(spark):
+    clean = [" ".join(f"word{(i * 7 + k * k) % 97}" for k in range(60)) for i in range(65)]
+    # Symbol litter made up for the test: 35 of the source's 100 documents.
+    junk = [" ".join(f"w{k * (i + 3)}" + "#" * (2 + (i + k) % 3) for k in range(60)) for i in range(35)]
+    docs = documents(spark, clean + junk).withColumn("source", F.lit("one"))
+    assert {r.doc_id for r in quality_filter(docs).collect()} == set(range(65))
+
+
 def test_shards_move_rows_only_into_the_new_one(spark):
     ids = spark.range(3000).union(spark.createDataFrame([(None,), (7,), (7,)], "id long"))
     rows = assign_shards(ids, "id", 24).collect()

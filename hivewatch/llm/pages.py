@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_SILENT = frozenset("script style template noscript iframe svg math head title object canvas audio video".split())
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements without text of the page: those that hold plain characters, and those that hold elements.
+_RAW = frozenset("script style noscript iframe title".split())
+_SILENT = frozenset("template svg math object canvas audio video".split())
+# A head holds nothing but silent and void elements, and may be left open: its own tags say nothing.
+_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 # Elements that hold no part of an article, and those that usually hold one.
@@ -57,6 +60,42 @@ def _judge(tag: str, attributes: str, parent: _Element) -> _Element:
     return _Element(tag, evidence, (parent.main or main) and not doubt)
 
 
+def _visible_markup(page: str) -> Iterator[tuple[re.Match, int]]:
+    """The page's tags and comments outside silent elements, and where the text after each begins.
+
+    Of a silent element that is never closed only the tag is skipped, but an open script or
+    style reaches to the end of the page.
+    """
+    found: list[tuple[re.Match, int]] = []
+    opened: dict[str, list[int]] = {tag: [] for tag in _SILENT}
+    unclosed: set[str] = set()
+    at = 0
+    for mark in _MARKUP.finditer(page):
+        if mark.start() < at:
+            continue
+        at, tag = mark.end(), (mark[2] or "").lower()
+        if tag in _RAW and not mark[1] and tag not in unclosed:
+            end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            if end:
+                at = end.end()
+            elif tag in ("script", "style"):
+                at = len(page)
+            else:
+                unclosed.add(tag)
+        elif tag in _SILENT and mark[1]:
+            if opened[tag]:
+                first = opened[tag].pop()
+                found[first] = (found[first][0], at)
+        elif tag in _SILENT and not (tag in ("svg", "math") and mark[3].endswith("/")):
+            opened[tag].append(len(found))
+        found.append((mark, at))
+    at = 0
+    for mark, after in found:
+        if mark.start() >= at:
+            at = after
+            yield mark, after
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's visible blocks of text in order, white space reduced to single spaces."""
     stack, blocks, current, links, at = [_Element("", 0.0, False)], [], Block(), 0, 0
@@ -77,13 +116,11 @@ def text_blocks(page: str) -> list[Block]:
             blocks.append(current)
         current = Block()
 
-    for found in _MARKUP.finditer(page):
-        if found.start() < at:
-            continue
+    for found, after in _visible_markup(page):
         if found.start() > at:
             current.parts.append(page[at:found.start()])
             current.linked += (found.start() - at) * bool(links)
-        at = found.end()
+        at = after
         if found[2] is None:
             continue
         tag = found[2].lower()
@@ -94,10 +131,7 @@ def text_blocks(page: str) -> list[Block]:
                 while stack.pop().tag != tag:
                     pass
             links = max(links - (tag == "a"), 0)
-        elif tag in _SILENT:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif tag in _VOID:
+        elif tag in _VOID or tag in _RAW or tag in _SILENT:
             current.parts.append(" " * (tag == "br"))
         else:
             if tag not in _INLINE:      # an open paragraph or item ends where the next block starts

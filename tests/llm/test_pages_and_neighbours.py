@@ -24,6 +24,17 @@ def test_only_the_article_is_extracted(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_open_silent_elements_hide_no_text():
+    article = "<article><p>First part of the text<p>{}Second part of the text</article>"
+    expected = "First part of the text\n\nSecond part of the text"
+    assert main_text("<html><head><meta charset=utf-8><title>T</title><body>" + article.format("")) == expected
+    assert main_text("<head><title>T</title><style>p {}</style>" + article.format("")) == expected
+    for odd in ("<svg/>", '<svg class="a" />', "<math/>", "<canvas>", "<video src=a>", "<svg>", "<iframe src=a>",
+                "<svg><svg><text>x</text></svg><text>y</text></svg>", "<object><p>x</object>", "<script>x</script>"):
+        assert main_text(article.format(odd) + "<svg><text>z</text></svg>") == expected, odd
+    assert main_text(article.format("<script>")) == "First part of the text"
+
+
 def test_cut_has_the_least_cost():
     draw = random.Random(4)
     for _ in range(60):

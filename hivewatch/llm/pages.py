@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -30,14 +30,22 @@ _ASIDE_NAMES = frozenset(
     "cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice popup "
     "promo related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 _MAIN_NAMES = frozenset("article content entry main post story".split())
+# Class names such as has-sidebar tell of other parts of the page.
+_ELSEWHERE = re.compile(r"(?<![\w-])(?:has|no|with|without)-[\w-]+", re.I)
 ADJACENT, SIBLING = 0.6, 0.4    # cost of parting neighbours, and blocks of one parent
+ASIDE, NAMED = 8.0, 6.0         # cost of content in an element for other things, and in one named so
+LAYOUT = 0.8    # a name over this share of the page's text is one of its layout
 
 
 @dataclass
 class _Element:
     tag: str
-    evidence: float             # above 0 for content
-    main: bool
+    evidence: float = 0.0       # above 0 for content
+    main: bool = False
+    names: frozenset[str] = frozenset()     # doubtful names since the innermost article began
+    # Cost of the elements for other things around that article, and the doubtful names there.
+    asides: float = 0.0
+    outer: frozenset[str] = frozenset()
     last: int | None = None     # the last block directly inside
 
 
@@ -45,19 +53,27 @@ class _Element:
 class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0             # characters inside links
-    evidence: float = 0.0
-    main: bool = False
+    within: _Element = field(default_factory=lambda: _Element(""))
     text: str = ""
     near: dict[int, float] = field(default_factory=dict)
 
 
 def _judge(tag: str, attributes: str, parent: _Element) -> _Element:
-    """What an element says about the text in it; the strongest doubt on the way down holds."""
-    names = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-    doubt = tag in _ASIDE or tag == "header" and not parent.main or names & _ASIDE_NAMES and tag not in _MAIN | {"body", "html"}
-    main = tag in _MAIN or bool(names & _MAIN_NAMES)
-    evidence = -8.0 if doubt else parent.evidence if parent.evidence < 0 else max(parent.evidence, 3.0 * main)
-    return _Element(tag, evidence, (parent.main or main) and not doubt)
+    """What an element says about the text in it.
+
+    Doubt holds on the way down, but an article starts afresh and only remembers what it is in.
+    """
+    if tag in _MAIN:
+        return _Element(tag, 3.0, True, asides=parent.asides - min(parent.evidence, 0.0), outer=parent.outer | parent.names)
+    found = (_ELSEWHERE.sub(" ", "".join(values)).lower() for values in _NAMES.findall(attributes))
+    names = {w for value in found for w in re.split(r"[^a-z]+", value)}
+    main = parent.main or bool(names & _MAIN_NAMES)
+    doubtful = frozenset() if tag in ("body", "html") else names & _ASIDE_NAMES
+    if parent.main:     # an article's own header holds its title
+        doubtful -= {"header"}
+    against = min(parent.evidence, 0.0) - ASIDE * (tag in _ASIDE or tag == "header" and not parent.main)
+    return _Element(tag, against or 3.0 * main, main and not against,
+                    parent.names | doubtful, parent.asides, parent.outer)
 
 
 def _visible_markup(page: str) -> Iterator[tuple[re.Match, int]]:
@@ -98,14 +114,14 @@ def _visible_markup(page: str) -> Iterator[tuple[re.Match, int]]:
 
 def text_blocks(page: str) -> list[Block]:
     """The page's visible blocks of text in order, white space reduced to single spaces."""
-    stack, blocks, current, links, at = [_Element("", 0.0, False)], [], Block(), 0, 0
+    stack, blocks, current, links, at = [_Element("")], [], Block(), 0, 0
 
     def close() -> None:
         nonlocal current
         current.text = " ".join(html.unescape("".join(current.parts)).split())
         if current.text:
             top = next((e for e in reversed(stack) if e.tag not in _INLINE), stack[0])
-            current.evidence, current.main = stack[-1].evidence, stack[-1].main
+            current.within = stack[-1]
             holder = stack[max(stack.index(top) - 1, 0)]
             number = len(blocks)
             if blocks:
@@ -149,12 +165,27 @@ def text_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _leaning(block: Block, has_main: bool) -> float:
-    """Cost of calling a block boilerplate less that of calling it content."""
-    words = block.text.count(" ") + 1
-    share = min(block.linked / len(block.text), 1.0)
-    outside = -4.0 if has_main and not block.main else 0.0
-    return block.evidence + outside + min(words / 10, 2.0) - 0.5 - 4.0 * share * (block.evidence <= 0)
+def _leanings(blocks: list[Block]) -> list[float]:
+    """Per block, the cost of calling it boilerplate less that of calling it content."""
+    covered: Counter[str] = Counter()
+    for block in blocks:
+        covered.update(dict.fromkeys(block.within.names | block.within.outer, len(block.text)))
+    total = sum(len(block.text) for block in blocks)
+    telling = {name for name, size in covered.items() if size < LAYOUT * total}
+
+    def around(e: _Element) -> float:
+        return e.asides + NAMED * bool(e.outer & telling)
+
+    # Doubt about what surrounds an article counts only if another article is less doubtful.
+    least = min((around(b.within) for b in blocks if b.within.main and not b.within.names & telling), default=None)
+    leanings = []
+    for block in blocks:
+        e, words = block.within, block.text.count(" ") + 1
+        doubt = NAMED * bool(e.names & telling) + max(around(e) - (least or 0.0), 0.0)
+        outside = 4.0 if least is not None and not e.main else 0.0
+        links = 4.0 * min(block.linked / len(block.text), 1.0) * (e.evidence <= 0 or doubt > 0)
+        leanings.append(e.evidence - doubt - outside + min(words / 10, 2.0) - 0.5 - links)
+    return leanings
 
 
 def minimum_cut(leaning: list[float], near: list[dict[int, float]]) -> list[bool]:
@@ -208,8 +239,7 @@ def minimum_cut(leaning: list[float], near: list[dict[int, float]]) -> list[bool
 def main_text(page: str) -> str:
     """The page's article: its content blocks, with an empty line between them."""
     blocks = text_blocks(page)
-    has_main = any(b.main for b in blocks)
-    content = minimum_cut([_leaning(b, has_main) for b in blocks], [b.near for b in blocks])
+    content = minimum_cut(_leanings(blocks), [b.near for b in blocks])
     return "\n\n".join(b.text for b, keep in zip(blocks, content) if keep)
 
 

@@ -35,6 +35,22 @@ def test_open_silent_elements_hide_no_text():
     assert main_text(article.format("<script>")) == "First part of the text"
 
 
+def test_doubtful_wrappers_do_not_lose_the_article():
+    # Sentences made up for the test.
+    first, second = "The first paragraph tells what happened in the town. " * 3, "The second one tells why it did. " * 3
+    expected = "\n\n".join(["Title", first.strip(), second.strip()])
+    text = f'<header class="entry-header"><h1>Title</h1></header><p>{first}</p><p>{second}</p>'
+    comment = f"<p>{'I have read all of it and do not agree with a word. ' * 3}</p>"
+    article, nav = f"<article>{text}</article>", "<nav><a href=/>Home</a></nav>"
+    comments = f'<div class="comments"><article class="comment">{comment}</article></div>'
+    for page in (f'<div class="content has-sidebar">{article}</div>', f'<div class="widget">{article}</div>',
+                 f'<form id="page">{nav}{article}<aside><article>{comment}</article></aside></form>',
+                 f'<div class="content has-sidebar">{article}<div class="sidebar">{comment * 3}</div></div>',
+                 f"<main>{article}{comments}</main>", f"<article>{text}{comments}</article>",
+                 f'<div class="social post"><div class="entry-content">{text}</div></div>'):
+        assert main_text(f"<body>{nav}{page}<footer>Imprint</footer>") == expected, page
+
+
 def test_cut_has_the_least_cost():
     draw = random.Random(4)
     for _ in range(60):

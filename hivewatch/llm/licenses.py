@@ -18,36 +18,50 @@ BASE_PHRASES = {
     "reserved": "[all rights reserved]",
 }
 
-# Common notices by label, in lower-cased words.  The words in brackets are the key phrases
-# without which a similar text is no such notice.
+# Common notices by label, in lower-cased words, with a bar between different wordings.  The words
+# in brackets are the key phrases without which a similar text is no such notice.  A wording of
+# nothing else finds the licence's name in any sentence.
 NOTICES = {
-    "agpl-3.0": "licensed under the [gnu affero general public license] version [3]",
-    "apache-2.0": "licensed under the [apache license version 2 0]",
+    "agpl-3.0": "licensed under the [gnu affero general public license] version [3] | "
+                "[affero general public license version 3] | [affero general public license v3] | [agpl 3 0]",
+    "apache-2.0": "licensed under the [apache license version 2 0] | [apache license version 2 0] | "
+                  "[apache license 2 0] | [apache license v2 0] | [apache 2 0]",
     "apache-2.0-terms": "you may not use this file except in compliance with the license you may "
                         "obtain a copy of the license at http www [apache org licenses license 2 0]",
-    "artistic-2.0": "released under the [artistic license 2 0]",
-    "bsd": "released under the [bsd license]",
+    "artistic-2.0": "released under the [artistic license 2 0] | [artistic license 2 0]",
+    "bsd": "released under the [bsd license] | [bsd license] | [bsd 2 clause] | [bsd 3 clause]",
     "bsd-terms": "[redistribution and use in source and binary forms] with or without modification "
                  "are permitted provided that the following conditions are met",
-    "bsl-1.0": "distributed under the [boost software license] version 1 0",
-    "cc-by-4.0": "licensed under [cc by 4 0]",
-    "cc-by-nc": "licensed under [cc by nc]",
-    "cc-by-nc-nd": "licensed under [cc by nc nd]",
-    "cc-by-nc-sa": "licensed under [cc by nc sa]",
-    "cc-by-nd": "licensed under [cc by nd]",
-    "cc-by-sa": "licensed under [cc by sa]",
-    "cc0-1.0": "released under [cc0 1 0] universal public domain dedication",
-    "creative-commons": "this work is licensed under a [creative commons attribution] license",
-    "epl-2.0": "made available under the terms of the [eclipse public license] 2 0",
-    "gpl-2.0": "licensed under the [gnu general public license version 2]",
-    "gpl-3.0": "licensed under the [gnu general public license version 3]",
+    "bsl-1.0": "distributed under the [boost software license] version 1 0 | [boost software license]",
+    "cc-by-4.0": "licensed under [cc by 4 0] | [cc by 4 0] | [creative commons attribution 4 0]",
+    "cc-by-nc": "licensed under [cc by nc] | [cc by nc] | [creative commons attribution noncommercial]",
+    "cc-by-nc-nd": "licensed under [cc by nc nd] | [cc by nc nd] | "
+                   "[creative commons attribution noncommercial noderivatives]",
+    "cc-by-nc-sa": "licensed under [cc by nc sa] | [cc by nc sa] | "
+                   "[creative commons attribution noncommercial sharealike]",
+    "cc-by-nd": "licensed under [cc by nd] | [cc by nd] | [creative commons attribution noderivatives]",
+    "cc-by-sa": "licensed under [cc by sa] | [cc by sa] | [creative commons attribution sharealike]",
+    "cc0-1.0": "released under [cc0 1 0] universal public domain dedication | [cc0 1 0]",
+    "creative-commons": "this work is licensed under a [creative commons attribution] license | "
+                        "[creative commons attribution]",
+    "epl": "[eclipse public license]",
+    "epl-2.0": "made available under the terms of the [eclipse public license] 2 0 | "
+               "[eclipse public license 2 0] | [eclipse public license version 2 0] | "
+               "[eclipse public license v 2 0] | [eclipse public license v2 0] | [epl 2 0]",
+    "gpl-2.0": "licensed under the [gnu general public license version 2] | "
+               "[gnu general public license version 2] | [gnu general public license v2] | [gpl 2 0]",
+    "gpl-3.0": "licensed under the [gnu general public license version 3] | "
+               "[gnu general public license version 3] | [gnu general public license v3] | [gpl 3 0]",
     "isc-terms": "[permission to use copy modify and or distribute this software] for any purpose "
                  "with or without fee is hereby granted",
-    "lgpl": "licensed under the [gnu lesser general public license]",
-    "mit": "released under the [mit license]",
+    "lgpl": "licensed under the [gnu lesser general public license] | [lesser general public license]",
+    "mit": "released under the [mit license] | [mit license]",
     "mit-terms": "[permission is hereby granted free of charge] to any person obtaining a copy of "
                  "this software and associated documentation files",
-    "mpl-2.0": "subject to the terms of the [mozilla public license] v 2 0",
+    "mpl": "[mozilla public license]",
+    "mpl-2.0": "subject to the terms of the [mozilla public license] v 2 0 | "
+               "[mozilla public license 2 0] | [mozilla public license version 2 0] | "
+               "[mozilla public license v 2 0] | [mozilla public license v2 0] | [mpl 2 0]",
     "unlicense": "this is free and unencumbered software [released into the public domain]",
 }
 LEAST_SHARE = 0.6   # of a notice's weight that has to stand in place
@@ -61,7 +75,7 @@ def _templates(notices: Mapping[str, str]) -> tuple[list[dict], list[dict[str, l
     A posting is the notice's number times the stride, less the word's place in the notice.
     """
     parsed = []
-    for label, notice in notices.items():
+    for label, notice in ((label, wording) for label, wordings in notices.items() for wording in wordings.split("|")):
         inside, found, key = False, [], []
         for word in notice.replace("[", " [ ").replace("]", " ] ").split():
             if word in "[]":
@@ -70,8 +84,9 @@ def _templates(notices: Mapping[str, str]) -> tuple[list[dict], list[dict[str, l
                 found.append(word)
                 key.append(inside)
         parsed.append({"label": label, "words": found, "key": key})
-    spread = Counter(w for t in parsed for w in set(t["words"]))
-    rarity = {w: math.log((1 + len(parsed)) / n) for w, n in spread.items()}
+    # Counted by label, so that a further wording does not make a licence's own words common.
+    spread = Counter(w for _, w in {(t["label"], w) for t in parsed for w in t["words"]})
+    rarity = {w: math.log((1 + len(notices)) / n) for w, n in spread.items()}
     indexes: list[dict[str, list[int]]] = [{}, {}]
     for number, t in enumerate(parsed):
         total = sum(rarity[w] for w in t["words"])
@@ -95,7 +110,8 @@ def notice_places(tokens: Column, notices: Mapping[str, str], least_share: float
     """Every place of a notice among a text's words: its label, start, length and share found.
 
     A notice may start where both of its rarest key words say so.  It is there if all words of
-    its key phrases stand at their places and enough of the others do, by weight.
+    its key phrases stand at their places and enough of the others do, by weight.  Each wording
+    that fits a statement has a place of its own.
     """
     templates, indexes = _templates(notices)
 

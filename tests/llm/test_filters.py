@@ -24,6 +24,22 @@ def test_license_phrases_are_found_at_every_place(spark):
     assert scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_plain_license_statements_get_their_label(spark):
+    labels = {"Licensed under the Mozilla Public License, version 2.0": "mpl-2.0",
+              "Licensed under the Mozilla Public License 1.1": "mpl", "Licensed under the MIT License": "mit",
+              "Licensed under the Eclipse Public License 2.0": "epl-2.0", "Apache License 2.0": "apache-2.0",
+              "Licensed under the Boost Software License 1.0": "bsl-1.0", "CC0 1.0 Universal": "cc0-1.0",
+              "Licensed under Creative Commons Attribution 4.0": "cc-by-4.0", "under GPL-3.0": "gpl-3.0",
+              "GNU Lesser General Public License version 3": "lgpl",
+              "A public license for Apache helicopters": None}
+    rows = scan_licenses(documents(spark, list(labels))).orderBy("doc_id").collect()
+    for (text, label), row in zip(labels.items(), rows):
+        found = {p.label for p in row.notice_places}
+        assert label in found if label else not found, text
+    assert {p.label for p in rows[1].notice_places} == {"mpl"}
+    assert {p.label for p in rows[9].notice_places} == {"lgpl"}
+
+
 def test_statistics_match_a_plain_count(spark):
     texts = ["a b c d e f g h " * 3, "a # b\na # b\n\n c|d", "x x x y y", *corpus()]
     for text, row in zip(texts, text_statistics(documents(spark, texts)).orderBy("doc_id").collect()):

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hivewatch.llm.columns import cut
+
 BLOCK_TOKENS = 4 << 20
 
 
@@ -22,8 +24,9 @@ def count_document_tokens(spark: SparkSession, path: str, end_id: int, token_byt
     Tokens after the last end are a document that has not ``ended``.  An empty file has none.
     ``path`` must be in a file system that Arrow can open.
 
-    Files are searched in blocks.  A running total over the blocks of a file then tells each
-    block how many documents precede it and where the one that reaches into it began.
+    Files are searched in blocks.  A running total over one small row per block of a file then
+    tells each block how many documents precede it and where the one that reaches into it began;
+    the ends themselves stay with their blocks.
     """
     kind = np.dtype(f"<u{token_bytes}")
 
@@ -44,13 +47,14 @@ def count_document_tokens(spark: SparkSession, path: str, end_id: int, token_byt
     blocks = files.select("file", "tokens", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(block_tokens).cast("long"))).alias("start"))
     # Spread over the cluster: the list of files alone is tiny.
-    found = blocks.repartition("file", "start").mapInArrow(
-        search, "file string, tokens long, start long, ends array<long>")
+    found = cut(blocks.repartition("file", "start").mapInArrow(
+        search, "file string, tokens long, start long, ends array<long>"))
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     last = F.when(F.size("ends") > 0, F.element_at("ends", -1))
-    stitched = found.select(
-        "file", "tokens", "start", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
-        (F.coalesce(F.max(last).over(before), F.lit(-1)) + 1).alias("begun"), "ends")
+    totals = found.select("file", "start", F.size("ends").alias("n"), last.alias("last")).select(
+        "file", "start", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"),
+        (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("begun"))
+    stitched = found.join(totals, ["file", "start"])
     # The file's last block also closes what no token ends.
     open_end = (F.col("start") + block_tokens >= F.col("tokens")) & (
         F.coalesce(last + 1, F.col("begun")) < F.col("tokens"))

@@ -58,3 +58,19 @@ def test_documents_are_counted_across_blocks(spark, tmp_path):
     for block in (1, 2, 3, 100):
         rows = count_document_tokens(spark, f"file://{tmp_path}/*", end_id=0, block_tokens=block).collect()
         assert {(r.file[-1], r.document, r.start, r.n_tokens, r.ended) for r in rows} == expected
+
+
+def test_document_ends_stay_out_of_the_running_totals(spark, tmp_path):
+    np.array([5, 0, 6, 7, 0, 8], "<u2").tofile(tmp_path / "a")
+    plans = [count_document_tokens(spark, f"file://{tmp_path}/*", end_id=0, block_tokens=2)
+             ._jdf.queryExecution().optimizedPlan()]
+    windows = 0
+    while plans:
+        plan = plans.pop()
+        below = [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.nodeName() == "Window":
+            windows += 1
+            output = below[0].output()
+            assert "array" not in {output.apply(i).dataType().typeName() for i in range(output.size())}
+        plans += below
+    assert windows

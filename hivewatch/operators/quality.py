@@ -96,15 +96,26 @@ def sensor_hive_deviation(daily: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per hive, daily label, sensor and metric: the daily mean and its distance from the hive's median.
 
     A sensor counts toward every hive the inventory places it in.  Means that are null, NaN or
-    infinite take no part.  The exact median counts equal values together on the map side, and
-    holds at most the sensors of one hive.
+    infinite take no part.  The median is exact: approximate quantiles give a narrow range around
+    it, and only the values in that range are ordered, after a count of those below.
     """
     placed = inventory.select("sensor_id", "hive").where(F.col("hive").isNotNull()).distinct()
     means = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"avg_{m}").alias("value")) for m in METRICS])
     values = (daily.select("sensor_id", "date", F.inline(means))
               .where(~F.isnan("value") & (F.abs("value") < F.lit(float("inf")))).join(placed, "sensor_id"))
     group = ["hive", "date", "metric"]
-    medians = values.groupBy(*group).agg(F.count(F.lit(1)).alias("sensors"), F.median("value").alias("hive_median"))
+    # The quantiles' error is at most a ten-thousandth of the ranks, far less than the range.
+    ranges = values.groupBy(*group).agg(F.count(F.lit(1)).alias("sensors"),
+                                        F.percentile_approx("value", [0.495, 0.505], 10_000).alias("_range"))
+    # All values below the range count as one null, which comes first.
+    counts = (values.join(ranges, group).where(F.col("value") <= F.col("_range")[1])
+              .groupBy(*group, "sensors", F.when(F.col("value") >= F.col("_range")[0], F.col("value")).alias("_value"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    reached = F.sum("_n").over(Window.partitionBy(*group).orderBy(F.col("_value").asc_nulls_first()))
+    low, high = (F.min(F.when(2 * F.col("_reached") >= F.col("sensors") + more, F.col("_value"))) for more in (0, 1))
+    medians = (counts.withColumn("_reached", reached).groupBy(*group, "sensors").agg(low.alias("_low"), high.alias("_high"))
+               .select(*group, "sensors", F.when(F.col("_low") == F.col("_high"), F.col("_low"))
+                       .otherwise(F.col("_low") * 0.5 + F.col("_high") * 0.5).alias("hive_median")))
     return values.join(medians, group).select(
         "hive", "date", "sensor_id", "metric", "value", "sensors", "hive_median",
         (F.col("value") - F.col("hive_median")).alias("deviation"))

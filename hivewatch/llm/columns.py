@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +65,18 @@ def cut(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def by_bytes(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose last column, of texts or lists, holds at most ``most`` bytes or items.
+
+    A single longer row stays whole.
+    """
+    column = batch.column(batch.num_columns - 1)
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    ends = np.r_[0, np.cumsum(length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))]
+    at = 0
+    while at < batch.num_rows:
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + most, "right")) - 1)
+        yield batch.slice(at, stop - at)
+        at = stop

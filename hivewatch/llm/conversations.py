@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hivewatch.llm.columns import cut, words
 
-CONTAINER_TURNS = 10_000    # turns that a container may hold
+CONTAINER_TURNS = 2_000    # turns that a container may hold
 CONTAINER_ROWS = 16         # however long, so few conversations are never split further
 LEVELS = 8                  # depths at which containers are counted at once
 _MEMBER_BITS = 16           # this many low bits of their ids apart, members are listed together

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import bisect
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -12,29 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hivewatch.llm.columns import cut
+from hivewatch.llm.columns import by_bytes, cut
 from hivewatch.llm.tokens import encoder, vocabulary
 
 CAPACITY = 1024
 OPEN_WINDOWS = 128      # windows a partition fills at the same time
 MERGED_PARTITIONS = 16  # partitions whose leftover windows are filled up together
+_BATCH_BYTES = 4 << 20  # of text tokenised and packed at a time
 
 
-def token_pieces(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text",
-                 capacity: int = CAPACITY, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
-    """Each document's tokens and an end token, cut into pieces of at most ``capacity``.
+Batches = Iterable[pa.RecordBatch]
 
-    One row per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` and, with
-    ``keep_ids``, ``ids`` as little-endian 32-bit numbers.  All pieces but a document's last
-    are full.  A null text is empty and gives the end token alone.  ``ranks`` is the content of
-    a vocabulary file.
-    """
+
+def _cutting(docs: DataFrame, ranks: str, doc_id: str, text: str, capacity: int, end_id: int, keep_ids: bool
+             ) -> tuple[DataFrame, Callable[[Batches], Iterator[pa.RecordBatch]], str]:
+    """The columns that hold ids and texts, what cuts them into pieces, and the pieces' columns."""
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * keep_ids
     end = end_id.to_bytes(4, "little")
 
-    def cut_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def cut_up(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in (part for batch in batches for part in by_bytes(batch, _BATCH_BYTES)):
             rows: list[tuple] = []
             for row, ids in enumerate(encoder(ranks).encode(batch.column(1))):
                 ids = ids.astype("<u4").tobytes() + end
@@ -49,7 +47,20 @@ def token_pieces(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str
                  *[pa.array(columns[5], pa.binary())] * keep_ids],
                 [c.split()[0] for c in schema.split(", ")])
 
-    return docs.select(F.col(f"`{doc_id}`"), F.col(f"`{text}`")).mapInArrow(cut_up, schema)
+    return docs.select(F.col(f"`{doc_id}`"), F.col(f"`{text}`")), cut_up, schema
+
+
+def token_pieces(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text",
+                 capacity: int = CAPACITY, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
+    """Each document's tokens and an end token, cut into pieces of at most ``capacity``.
+
+    One row per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` and, with
+    ``keep_ids``, ``ids`` as little-endian 32-bit numbers.  All pieces but a document's last
+    are full.  A null text is empty and gives the end token alone.  ``ranks`` is the content of
+    a vocabulary file.
+    """
+    texts, cut_up, schema = _cutting(docs, ranks, doc_id, text, capacity, end_id, keep_ids)
+    return texts.mapInArrow(cut_up, schema)
 
 
 class _Windows:
@@ -91,19 +102,32 @@ def pack_pieces(pieces: DataFrame, length: str = "length", capacity: int = CAPAC
     results' names are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset", "_partition")
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    names, at = pieces.columns, pieces.columns.index(length)
+    return _packed(pieces, lambda batches: batches, pieces.schema, length, capacity, open_windows)
+
+
+def pack_texts(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text", capacity: int = CAPACITY,
+               end_id: int = 0, keep_ids: bool = True, open_windows: int = OPEN_WINDOWS) -> DataFrame:
+    """``pack_pieces`` of ``token_pieces``, with both steps in one Python worker per task."""
+    texts, cut_up, schema = _cutting(docs, ranks, doc_id, text, capacity, end_id, keep_ids)
+    return _packed(texts, cut_up, StructType.fromDDL(schema), "length", capacity, open_windows)
+
+
+def _packed(given: DataFrame, pieces_of: Callable[[Batches], Iterable[pa.RecordBatch]], pieces: StructType,
+            length: str, capacity: int, open_windows: int) -> DataFrame:
+    """Packs the pieces that ``pieces_of`` makes of the batches of ``given``."""
+    schema = StructType([*pieces, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    names, at = pieces.names, pieces.names.index(length)
 
     def table(rows: list[tuple], arrow: pa.Schema, *more: pa.Field) -> pa.RecordBatch:
         fields = [*arrow, pa.field("sequence_id", pa.int64()), pa.field("offset", pa.int64()), *more]
         columns = list(zip(*rows)) if rows else [()] * len(fields)
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=pa.schema(fields))
 
-    def first_pass(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_pass(batches: Batches) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         windows, flag = _Windows(capacity, open_windows, partition << 32), pa.field("_partition", pa.int64())
         arrow = None
-        for batch in batches:
+        for batch in pieces_of(batches):
             arrow, done = batch.schema, []
             for row in zip(*[c.to_pylist() for c in batch.columns]):
                 done += windows.place(row, row[at])
@@ -119,7 +143,7 @@ def pack_pieces(pieces: DataFrame, length: str = "length", capacity: int = CAPAC
         return pa.Table.from_batches([table(done + [r for rows in windows.held.values() for r in rows], arrow)])
 
     # Both halves below must see the same placement, so it is stored once.
-    placed = cut(pieces.mapInArrow(first_pass, StructType([*schema, StructField("_partition", LongType())])))
+    placed = cut(given.mapInArrow(first_pass, StructType([*schema, StructField("_partition", LongType())])))
     left = placed.where(F.col("_partition").isNotNull()).drop("sequence_id", "offset")
     merged = left.groupBy(F.floor(F.col("_partition") / MERGED_PARTITIONS)).applyInArrow(fill_up, schema)
     return placed.where(F.col("_partition").isNull()).drop("_partition").unionByName(merged)
@@ -128,4 +152,4 @@ def pack_pieces(pieces: DataFrame, length: str = "length", capacity: int = CAPAC
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return pack_pieces(token_pieces(docs, vocabulary(), keep_ids=False))
+    return pack_texts(docs, vocabulary(), keep_ids=False)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hivewatch.llm.columns import by_bytes
+
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"    # stands for a space inside pieces
-_MARKED = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _COLUMN_CHARS = 4 << 20
-_REMEMBERED = 400_000   # words kept with their ids by each Python worker
+_REMEMBERED = 16 << 20  # characters of words kept with their ids by each Python worker
+_PAIRS = 200_000        # neighbouring pieces whose merging is kept
 
 
 def model_file(name: str = MODEL, folder: str | None = None) -> bytes:
@@ -48,8 +50,31 @@ class PieceCoder:
             self._bytes[i] = names[i].replace(SPACE, " ").encode()
         for value in range(256):
             self._bytes[self._first_byte + value] = bytes([value])
+        self._marked = re.compile(self._marked_words([p for p in self._ids if len(p) > 1]))
         self._pairs: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
+        self._known_chars = 0
+
+    @staticmethod
+    def _marked_words(pieces: list[str]) -> str:
+        """A pattern for the parts of a text that are encoded by themselves, as no piece reaches across them.
+
+        Besides marked spaces, these are runs of letters and runs of characters that never
+        share a piece with one, such as punctuation, digits and line breaks.
+        """
+        beside: dict[str, set[str]] = {}
+        for piece in pieces:
+            for a, b in zip(piece, piece[1:]):
+                if SPACE not in (a, b):
+                    beside.setdefault(a, set()).add(b)
+                    beside.setdefault(b, set()).add(a)
+        letters, waiting = {"e"}, ["e"]
+        while waiting:
+            found = beside.get(waiting.pop(), set()) - letters
+            letters |= found
+            waiting += found
+        apart = re.escape("".join(sorted((set(map(chr, range(128))) | set(beside)) - letters)))
+        return f"{SPACE}*(?:[^{SPACE}{apart}]+|[{apart}]+)|{SPACE}+"
 
     @functools.cached_property
     def _made(self) -> set[str]:
@@ -78,7 +103,7 @@ class PieceCoder:
     def _fits(self, left: str, right: str) -> bool:
         fits = self._pairs.get((left, right))
         if fits is None:
-            if len(self._pairs) > 1_000_000:
+            if len(self._pairs) > _PAIRS:
                 self._pairs.clear()
             fits = self._pairs[left, right] = self._merged(left + right) == [left, right]
         return fits
@@ -116,11 +141,14 @@ class PieceCoder:
         return result
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        marked = [_MARKED.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        marked = [self._marked.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         distinct = set().union(*marked)
-        if len(self._known) > _REMEMBERED:
+        if self._known_chars > _REMEMBERED:
             self._known = {w: self._known[w] for w in distinct.intersection(self._known)}
-        self._known.update(self.words(distinct.difference(self._known)))
+            self._known_chars = sum(map(len, self._known))
+        new = distinct.difference(self._known)
+        self._known.update(self.words(new))
+        self._known_chars += sum(map(len, new))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4") for words in marked]
 
     def decode(self, ids: list[int]) -> str:
@@ -137,50 +165,64 @@ def _coder(model: bytes) -> PieceCoder:
     return _coders[key]
 
 
-def _replaced(df: DataFrame, source: str, target: str, kind: str, convert) -> DataFrame:
-    """``df`` with ``target`` made from batches of ``source``, which stays."""
-    others = [c for c in df.columns if c != target]
-    arrow = {"array<int>": pa.list_(pa.int32()), "string": pa.string()}[kind]
+_ARROW = {"array<int>": pa.list_(pa.int32()), "string": pa.string()}
+
+
+def _added(df: DataFrame, source: str, *steps: tuple[str, str, Callable[[pa.Array], pa.Array]]) -> DataFrame:
+    """``df`` with a column for each step (name, type, conversion), made from the one before it.
+
+    All steps run in one Python worker per task, on a bounded number of characters or ids at a time.
+    """
+    names = [name for name, _, _ in steps]
+    others = [c for c in df.columns if c not in names]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = convert(batch.column(batch.num_columns - 1)).cast(arrow)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], [*others, target])
+            for part in by_bytes(batch, _COLUMN_CHARS):
+                made = [part.column(part.num_columns - 1)]
+                for _, kind, convert in steps:
+                    made.append(convert(made[-1]).cast(_ARROW[kind]))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made[1:]], [*others, *names])
 
-    given = df.select(*[f"`{c}`" for c in others], F.col(f"`{source}`").alias("_source"))
-    schema = df.select(*[f"`{c}`" for c in others], F.lit(None).cast(kind).alias(target)).schema
-    return given.mapInArrow(run, schema)
+    kept = [F.col(f"`{c}`") for c in others]
+    schema = df.select(*kept, *[F.lit(None).cast(kind).alias(name) for name, kind, _ in steps]).schema
+    return df.select(*kept, F.col(f"`{source}`").alias("_source")).mapInArrow(run, schema)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the ids of each text's pieces; none for null or empty texts."""
+def _encoding(model: bytes) -> Callable[[pa.Array], pa.Array]:
     def convert(column: pa.Array) -> pa.Array:
-        texts, result, chunk, size = [t or "" for t in column.to_pylist()], [], [], 0
-        for t in texts:
-            chunk.append(t)
-            size += len(t)
-            if size > _COLUMN_CHARS:
-                result += _coder(model).encode(chunk)
-                chunk, size = [], 0
-        result += _coder(model).encode(chunk)
+        result = _coder(model).encode([t or "" for t in column.to_pylist()])
         ends = np.cumsum([0, *map(len, result)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, "<u4"), *result]).view("<i4"))
-    return _replaced(docs, text, ids, "array<int>", convert)
+    return convert
 
 
-def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "text") -> DataFrame:
-    """``encoded`` with the text its ids stand for; empty for null.  Null ids stand for nothing."""
+def _decoding(model: bytes) -> Callable[[pa.Array], pa.Array]:
     def convert(column: pa.Array) -> pa.Array:
         values = column.flatten().fill_null(0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False))
         return pa.array([_coder(model).decode(values[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
-    return _replaced(encoded, ids, text, "string", convert)
+    return convert
+
+
+def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids",
+                  decoded: str | None = None) -> DataFrame:
+    """``docs`` with the ids of each text's pieces; none for null or empty texts.
+
+    With ``decoded``, a column of that name holds the text made from the ids again.
+    """
+    again = [(decoded, "string", _decoding(model))] if decoded else []
+    return _added(docs, text, (ids, "array<int>", _encoding(model)), *again)
+
+
+def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "text") -> DataFrame:
+    """``encoded`` with the text its ids stand for; empty for null.  Null ids stand for nothing."""
+    return _added(encoded, ids, (text, "string", _decoding(model)))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text again."""
-    model = model_file()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    coded = decode_pieces(encode_pieces(docs, model), model, text="decoded")
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return encode_pieces(docs, model_file(), decoded="decoded").select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hivewatch.llm.packing import pack_pieces, token_pieces
+from hivewatch.llm.packing import pack_texts
 from hivewatch.llm.quality import quality_filter
 from hivewatch.llm.setsketch import drop_near_duplicates
 from hivewatch.llm.substrings import remove_repeats
@@ -31,7 +31,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in sequences of 1024, one row per piece of a document."""
-    return pack_pieces(token_pieces(docs, vocabulary()))
+    return pack_texts(docs, vocabulary())
 
 
 STAGES = [("quality", quality), ("near_duplicates", near_duplicates),

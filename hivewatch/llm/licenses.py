@@ -132,10 +132,11 @@ def notice_places(tokens: Column, notices: Mapping[str, str], least_share: float
                     w["weight"].alias("weight"), w["key"].alias("key"))).alias("words")))
         return let(aligned, lambda a: F.when(
             F.forall(a["words"], lambda w: w["same"] | ~w["key"]),
-            F.struct(a["label"].alias("label"), a["start"].alias("start"),
-                     F.size(a["words"]).alias("length"), F.aggregate(
+            # A notice whose beginning is missing may reach back before the text; weights add up to 1 but for rounding.
+            F.struct(a["label"].alias("label"), F.greatest(a["start"], F.lit(0)).alias("start"),
+                     (F.size(a["words"]) + F.least(a["start"], F.lit(0))).cast("int").alias("length"), F.least(F.aggregate(
                 a["words"], F.lit(0.0), lambda total, w: total + F.when(w["same"], w["weight"]).otherwise(0.0)
-            ).alias("share"))))
+            ), F.lit(1.0)).alias("share"))))
 
     rare = sorted({w for index in indexes for w in index})
     hits = F.filter(F.transform(tokens, lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())

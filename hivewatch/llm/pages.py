@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""", re.S)
+# Whatever begins matches, if need be up to the end of the page, so no part of it is searched twice.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"""
+                     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements without text of the page: those that hold plain characters, and those that hold elements.
 _RAW = frozenset("script style noscript iframe title".split())
@@ -115,14 +117,15 @@ def _visible_markup(page: str) -> Iterator[tuple[re.Match, int]]:
 def text_blocks(page: str) -> list[Block]:
     """The page's visible blocks of text in order, white space reduced to single spaces."""
     stack, blocks, current, links, at = [_Element("")], [], Block(), 0, 0
+    opened: Counter[str] = Counter()    # elements in the stack by name
 
     def close() -> None:
         nonlocal current
         current.text = " ".join(html.unescape("".join(current.parts)).split())
         if current.text:
-            top = next((e for e in reversed(stack) if e.tag not in _INLINE), stack[0])
+            top = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in _INLINE), 0)
             current.within = stack[-1]
-            holder = stack[max(stack.index(top) - 1, 0)]
+            holder = stack[max(top - 1, 0)]
             number = len(blocks)
             if blocks:
                 current.near[number - 1] = ADJACENT
@@ -143,9 +146,10 @@ def text_blocks(page: str) -> list[Block]:
         if tag not in _INLINE:
             close()
         if found[1]:
-            if any(e.tag == tag for e in stack):
-                while stack.pop().tag != tag:
-                    pass
+            if opened[tag] > 0:
+                while (left := stack.pop().tag) != tag:
+                    opened[left] -= 1
+                opened[tag] -= 1
             links = max(links - (tag == "a"), 0)
         elif tag in _VOID or tag in _RAW or tag in _SILENT:
             current.parts.append(" " * (tag == "br"))
@@ -154,11 +158,13 @@ def text_blocks(page: str) -> list[Block]:
                 ends = {"li": ("li",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}.get(tag, ()) + ("p",)
                 for depth in range(len(stack) - 1, 0, -1):
                     if stack[depth].tag in ends:
+                        opened.subtract(e.tag for e in stack[depth:])
                         del stack[depth:]
                         break
                     if stack[depth].tag not in _INLINE:
                         break
             links += tag == "a"
+            opened[tag] += 1
             stack.append(_judge(tag, found[3], stack[-1]))
     current.parts.append(page[at:])
     close()

@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from hivewatch.llm.licenses import scan_licenses
+from hivewatch.llm.licenses import NOTICES, scan_licenses
 from hivewatch.llm.quality import judge_statistics, quality_filter, text_statistics
 from hivewatch.llm.sharding import assign_shards, number_rows
 from tests.llm.rows import ODD_TEXTS, corpus, documents
@@ -40,6 +40,14 @@ def test_plain_license_statements_get_their_label(spark):
     assert {p.label for p in rows[9].notice_places} == {"lgpl"}
 
 
+def test_places_and_shares_stay_within_bounds(spark):
+    texts = ["gnu affero general public license version 3", "Under the Affero General Public License v3 and [cc by-nc-nd 4.0]",
+             "creative commons attribution noncommercial sharealike", *(w.replace("[", "").replace("]", "") for w in NOTICES.values())]
+    for row in scan_licenses(documents(spark, texts)).collect():
+        for p in row.phrase_places + row.notice_places:
+            assert 0 <= p.start and p.start + p.length <= row.n_words and 0 < p.share <= 1
+
+
 def test_statistics_match_a_plain_count(spark):
     texts = ["a b c d e f g h " * 3, "a # b\na # b\n\n c|d", "x x x y y", *corpus()]
     for text, row in zip(texts, text_statistics(documents(spark, texts)).orderBy("doc_id").collect()):

@@ -1,10 +1,11 @@
 import itertools
 import random
+import time
 
 import numpy as np
 
 from hivewatch.llm.neighbours import nearest_vectors
-from hivewatch.llm.pages import extract_text, main_text, minimum_cut
+from hivewatch.llm.pages import ADJACENT, SIBLING, extract_text, main_text, minimum_cut, text_blocks
 
 PAGE = """<html><head><title>T</title><script>if (a<b) "</p>";</script></head><body>
 <header><a href=/>Home</a></header><nav><ul><li><a>One</a><li><a>Two</a></ul></nav>
@@ -84,3 +85,17 @@ def test_neighbours_match_an_exhaustive_search(spark):
     assert [r.vec_id for r in found if r.query_id == 9 and r["rank"] <= 2] == [7, 8]
     few = nearest_vectors(table.where("vec_id < 3"), table.where("vec_id = 0")).collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
+
+
+def test_pages_cut_off_inside_a_tag_are_read_at_once():
+    start = "<article><p>First part of the text, long enough to be an article"
+    broken = [" ".join(f'a{i}="x{i}"' for i in range(100)), "<a " * 300_000, 'x=">" <a ' * 100_000, "='" * 300_000, "= " * 300_000]
+    begun = time.perf_counter()
+    for rest in broken:
+        assert main_text(f"{start}<a {rest}") == start[12:]
+    assert time.perf_counter() - begun < 5
+
+
+def test_blocks_of_different_parents_are_not_siblings():
+    blocks = text_blocks("<div><p>a</p></div><div><p>b</p></div><div><p>c</p><p>d</p></div>")
+    assert [b.near for b in blocks] == [{}, {0: ADJACENT}, {1: ADJACENT}, {2: ADJACENT + SIBLING}]

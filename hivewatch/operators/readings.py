@@ -128,6 +128,23 @@ def reading_counts_per_sensor(readings: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("readings") / total)
 
 
+def sensor_last_values(readings: DataFrame) -> DataFrame:
+    """One row per sensor: the latest value of each metric with its time, and when it last reported.
+
+    The latest reading is that with the greatest ``event_time``, then ``offset``, so one that
+    arrives late never replaces a newer one.  ``is_active`` is that of the latest reading of any
+    of the three metrics.  A metric without readings is null.
+    """
+    def latest(value: str, metric: str | None = None) -> Column:
+        row = F.struct("event_time", "offset", F.col(value).alias("value"))
+        return F.max(row if metric is None else F.when(F.col("metric") == metric, row))
+
+    found = filter_metric(readings).groupBy("sensor_id").agg(
+        latest("is_active").alias("any"), F.max("arrived_at").alias("last_arrival"), *[latest("value", m).alias(m) for m in METRICS])
+    return found.select("sensor_id", F.col("any.value").alias("is_active"), "last_arrival", *[
+        column for m in METRICS for column in (F.col(f"{m}.value").alias(f"last_{m}"), F.col(f"{m}.event_time").alias(f"{m}_time"))])
+
+
 def unregistered_sensors(readings: DataFrame, inventory: DataFrame) -> DataFrame:
     """Sensors sending readings whose id matches no inventory row exactly."""
     per_sensor = readings.groupBy("sensor_id").agg(

@@ -27,6 +27,7 @@ from hivewatch.sources.tables import (
     write_window_stats,
 )
 from hivewatch.streaming import feed as streams
+from hivewatch.streaming import live
 
 
 def _utc(*args) -> datetime:
@@ -172,6 +173,14 @@ def late_window_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_window_stats(spark, path)
 
 
+def daily_rollup_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table after late readings: their windows repaired, and the days they fall in rolled up again."""
+    work, path = _seed_window_table(spark, tables_dir, "daily-rollup-repair")
+    daily_path = _seed_daily_table(spark, tables_dir, work)
+    jobs.daily_rollup_repair(spark, _tables(spark, tables_dir).reading_lines(), path, daily_path)
+    return scan_daily_rollup(spark, daily_path)
+
+
 def _seed_daily_table(spark, tables_dir, work) -> str:
     path = f"{work}/daily_rollup"
     write_daily_rollup(_tables(spark, tables_dir).daily_rollup(), path, "overwrite")
@@ -537,6 +546,23 @@ def window_stats_stream_arrival(spark: SparkSession, tables_dir: str) -> DataFra
     return scan_window_stats(spark, path)
 
 
+def continuous_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole feed run as one job: bad lines set aside, windows stored by arrival, and every finished day rolled up."""
+    work, path = _seed_window_table(spark, tables_dir, "continuous-feed-job")
+    daily_path = _seed_daily_table(spark, tables_dir, work)
+    _run(live.start_feed_job(_feed(spark, tables_dir), path, daily_path, f"{work}/quarantine", f"{work}/progress",
+                             f"{work}/checkpoint"))
+    return scan_daily_rollup(spark, daily_path)
+
+
+def sensor_last_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live status board: each sensor's latest value of every metric, kept current by a stream."""
+    work = work_dir(spark, "last-values")
+    board = readings.sensor_last_values(_readings(spark, tables_dir)).schema
+    _run(live.start_last_values(_feed(spark, tables_dir), f"{work}/board", f"{work}/checkpoint"))
+    return read_stored(spark, f"{work}/board", board)
+
+
 def stream_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stream of partial writes merged into the window table batch by batch."""
     work, path = _seed_window_table(spark, tables_dir, "stream-to-table")

@@ -12,13 +12,14 @@ while a write commits.
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hivewatch.functions.time import day_bounds
+from hivewatch.functions.time import day_bounds, utc_date
 from hivewatch.operators.inventory import inventory_line_rejects, inventory_to_metadata, merge_metadata
 from hivewatch.operators.merge import merge_latest_non_null
 from hivewatch.operators.readings import parse_readings, reading_line_rejects, windows_to_repair
@@ -136,6 +137,15 @@ def daily_rollup_backfill(spark: SparkSession, window_path: str, daily_path: str
     return upsert_daily_rollup(spark, daily_path, rows)
 
 
+def roll_up_days(spark: SparkSession, window_path: str, daily_path: str, days: Collection[date]) -> int:
+    """Daily rows of the given UTC days (``d <= reading_time < d + 1``) over all their window rows, merged into
+    the daily table.  Only those days' partitions are read and written.  Returns the number of days written."""
+    if not days:
+        return 0
+    stored = scan_window_partitions(spark, window_path, [(day, hour) for day in days for hour in range(24)])
+    return 0 if stored is None else upsert_daily_rollup(spark, daily_path, daily_rollup_all_days(stored))
+
+
 def window_stats_backfill(spark: SparkSession, lines: DataFrame, window_path: str,
                           quarantine_path: str) -> int:
     """Recompute window statistics over the whole feed in one batch and merge them into the window
@@ -145,18 +155,27 @@ def window_stats_backfill(spark: SparkSession, lines: DataFrame, window_path: st
     return upsert_window_stats(spark, window_path, window_stats(parse_readings(lines)))
 
 
-def late_window_repair(spark: SparkSession, lines: DataFrame, window_path: str) -> int:
+def late_window_repair(spark: SparkSession, lines: DataFrame, window_path: str) -> dict[date, int]:
     """Recompute the windows that late readings belong to and merge them into the window table.
 
-    Returns the number of repaired windows; without late readings nothing is written.
+    Returns the number of repaired windows by UTC day; without late readings nothing is written.
     """
     checkpoint_root(spark)
     repaired = windows_to_repair(parse_readings(lines)).checkpoint()
-    count = repaired.count()
-    log.info("repaired %d windows with late readings", count)
-    if count:
+    counts = {r.day: r["count"] for r in repaired.groupBy(utc_date("reading_time").alias("day")).count().collect()}
+    log.info("repaired %d windows with late readings", sum(counts.values()))
+    if counts:
         upsert_window_stats(spark, window_path, repaired)
-    return count
+    return counts
+
+
+def daily_rollup_repair(spark: SparkSession, lines: DataFrame, window_path: str, daily_path: str) -> list[date]:
+    """Bring both stored tables up to date after late readings: repair the windows, then roll up
+    again only the UTC days they fall in.  Returns those days; a second run changes nothing."""
+    days = sorted(late_window_repair(spark, lines, window_path))
+    roll_up_days(spark, window_path, daily_path, days)
+    log.info("rolled up again: %s", ", ".join(map(str, days)) or "no day")
+    return days
 
 
 def write_reading_rejects(lines: DataFrame, quarantine_path: str) -> None:

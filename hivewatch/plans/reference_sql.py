@@ -433,6 +433,35 @@ SELECT sensor_id, is_active, reading_time, """ + MEASURE_LIST + " FROM (" +
     _latest_non_null_merge("SELECT * FROM window_stats", "SELECT * FROM repaired",
                            "sensor_id, reading_time", "z := 0") + ")")
 
+# Daily rows of the days with repaired windows, over the repaired table.
+DAILY_ROLLUP_REPAIR_SQL = (f"""WITH repaired_stats AS ({LATE_WINDOW_REPAIR_SQL}), late AS ({LATE_READINGS_SQL}), parsed AS ({PARSE_READINGS_SQL}),
+late_days AS (
+  SELECT DISTINCT CAST(date_trunc('minute', p.event_time) + to_minutes(k.range + 1) AS DATE) AS day
+  FROM parsed p JOIN late l ON l."offset" = p."offset", range(10) k WHERE p.metric IN ('temperature', 'humidity', 'movement')
+) """ + _daily_merge(
+    "SELECT sensor_id, CAST(CAST(reading_time AS DATE) + 1 AS TIMESTAMP) AS date, CAST(NULL AS BOOLEAN) AS is_active, "
+    f"{DAILY_AGGREGATES} FROM repaired_stats WHERE CAST(reading_time AS DATE) IN (SELECT day FROM late_days) "
+    "GROUP BY sensor_id, CAST(reading_time AS DATE)"))
+
+# Windows by arrival time, merged into the stored ones, and from them the daily rows of every day that is over.
+CONTINUOUS_FEED_JOB_SQL = (f"""WITH {CLASSIFIED_LINES.replace("metric_readings AS", "event_readings AS")},
+metric_readings AS (
+  SELECT sensor_id, metric, value, arrived_at AS event_time FROM typed_lines
+  WHERE n >= 4 AND sensor_id <> '' AND value IS NOT NULL AND metric IN ('temperature', 'humidity', 'movement')
+), {WINDOWED_READINGS}, {WIDE_WINDOW_STATS},
+merged_stats AS (""" + _latest_non_null_merge("SELECT * FROM window_stats", "SELECT * FROM wide_windows",
+                                              "sensor_id, reading_time", "z := 0") + ") " + _daily_merge(
+    "SELECT sensor_id, CAST(CAST(reading_time AS DATE) + 1 AS TIMESTAMP) AS date, CAST(NULL AS BOOLEAN) AS is_active, "
+    f"{DAILY_AGGREGATES} FROM merged_stats WHERE CAST(reading_time AS DATE) IN (SELECT CAST(reading_time AS DATE) FROM wide_windows) "
+    "AND CAST(reading_time AS DATE) < (SELECT CAST(max(arrived_at) AS DATE) FROM reading_lines) "
+    "GROUP BY sensor_id, CAST(reading_time AS DATE)"))
+
+_LAST_VALUE = ("arg_max(value, (event_time, \"offset\")) FILTER (WHERE metric = '{m}') AS last_{m}, "
+               "max(event_time) FILTER (WHERE metric = '{m}') AS {m}_time")
+SENSOR_LAST_VALUES_SQL = (f"WITH {CLASSIFIED_LINES} SELECT sensor_id, first(is_active ORDER BY event_time DESC, \"offset\" DESC) AS is_active, "
+                          "max(arrived_at) AS last_arrival, " + ", ".join(_LAST_VALUE.format(m=m) for m in ("temperature", "humidity", "movement"))
+                          + " FROM metric_readings GROUP BY sensor_id")
+
 SENSOR_HIVE_DEVIATION_SQL = """WITH means AS (
   SELECT sensor_id, date, 'temperature' AS metric, avg_temperature AS value FROM daily_rollup
   UNION ALL SELECT sensor_id, date, 'humidity', avg_humidity FROM daily_rollup

@@ -270,14 +270,19 @@ def stored_inventory(spark: SparkSession, path: str) -> DataFrame | None:
     return read_sensor_inventory(spark, path)
 
 
-def write_sensor_inventory(df: DataFrame, path: str) -> None:
-    """Replace the sensor metadata table, which stays whole if the write fails.
+def write_partition(df: DataFrame, path: str, **partition) -> None:
+    """Replace one partition of the table at ``path``, which stays whole if the write fails.
 
-    All rows lie in one partition.  Spark stages its files and swaps them in once all are written.
+    Spark stages its files and swaps them in once all are written.  Without rows nothing is written.
     """
-    (_stored_form(df, df.columns).withColumn(INVENTORY_PARTITION, F.lit(0))
+    (_stored_form(df, df.columns).withColumns({name: F.lit(value) for name, value in partition.items()})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(INVENTORY_PARTITION).parquet(path))
+     .partitionBy(*partition).parquet(path))
+
+
+def write_sensor_inventory(df: DataFrame, path: str) -> None:
+    """Replace the sensor metadata table.  All its rows lie in one partition."""
+    write_partition(df, path, **{INVENTORY_PARTITION: 0})
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -72,6 +72,9 @@ CHECKED = {
     "daily_rollup_upsert": ref.DAILY_ROLLUP_UPSERT_SQL,
     "daily_rollup_backfill": ref.DAILY_ROLLUP_BACKFILL_SQL,
     "late_window_repair": ref.LATE_WINDOW_REPAIR_SQL,
+    "daily_rollup_repair": ref.DAILY_ROLLUP_REPAIR_SQL,
+    "continuous_feed_job": ref.CONTINUOUS_FEED_JOB_SQL,
+    "sensor_last_values": ref.SENSOR_LAST_VALUES_SQL,
     "sensor_hive_deviation": ref.SENSOR_HIVE_DEVIATION_SQL,
     "sensor_placement_history": ref.SENSOR_PLACEMENT_HISTORY_SQL,
 }

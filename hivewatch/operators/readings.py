@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from hivewatch.functions.parsing import (
 from hivewatch.functions.time import utc_date
 from hivewatch.operators.windows import window_stats
 from hivewatch.schemas import METRICS, WINDOW_KEY
+from hivewatch.session import checkpoint_root
 
 # Reasons a feed line is refused, checked in this order.
 REJECT_REASONS = ("too_few_fields", "empty_id", "bad_value", "bad_time")
@@ -166,39 +170,43 @@ def reject_rates(lines: DataFrame) -> DataFrame:
             .withColumn("rate", F.col("rejected") / F.col("lines")))
 
 
-def late_readings(readings: DataFrame, lateness_seconds: int = 120, block: int = 65_536) -> DataFrame:
+def late_readings(readings: DataFrame, lateness_seconds: int = 120) -> DataFrame:
     """Readings more than ``lateness_seconds`` behind the event-time front of the feed.
 
-    The front of a reading is the greatest ``event_time`` among readings with a smaller
-    offset.  It is computed in blocks of ``block`` consecutive offsets.  Offsets are unique, so
-    a block holds at most that many readings however long the feed is.
+    The front of a reading is the greatest ``event_time`` among readings with a smaller offset.
+    The feed is parsed once and divided into ranges of offsets with about equally many readings.  Each
+    task streams through one range; what came before it is known from one row per range.
     """
-    rows = readings.select("offset", "sensor_id", "event_time")
-    fronts = _with_front(rows, "offset", "event_time", block)
-    lag = (F.unix_micros("front") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    late = F.col("event_time") < F.col("front") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-    return fronts.where(late).select("offset", "sensor_id", "event_time", "front",
-                                     lag.alias("lag_seconds"))
-
-
-def _with_front(rows: DataFrame, order: str, value: str, block: int, levels: int = 2) -> DataFrame:
-    """Adds ``front``, the greatest ``value`` among rows with a smaller ``order``.
-
-    Each block takes the running maximum of its own rows and the front of the blocks before
-    it, which is found in the same way from one row per block.  After two levels one task
-    orders a single row for every ``block`` squared of the feed's offsets.
-    """
-    before = (Window.unboundedPreceding, -1)
-    if levels == 0:
-        return rows.withColumn("front", F.max(value).over(Window.orderBy(order).rowsBetween(*before)))
-    number, greatest = f"_block{levels}", f"_greatest{levels}"
-    blocked = rows.withColumn(number, F.expr(f"`{order}` div {int(block)}"))
-    maxima = blocked.groupBy(number).agg(F.max(value).alias(greatest))
-    incoming = _with_front(maxima, number, greatest, block, levels - 1).select(
-        number, F.col("front").alias("_incoming"))
-    within = Window.partitionBy(number).orderBy(order).rowsBetween(*before)
-    return (blocked.withColumn("_own", F.max(value).over(within)).join(incoming, number)
-            .withColumn("front", F.greatest("_own", "_incoming")).drop(number, "_own", "_incoming"))
+    fronts = _fronts_by_range(readings)
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    incoming = fronts.groupBy("block").agg(F.max("event").alias("greatest")).select(
+        "block", F.max("greatest").over(before).alias("incoming"))
+    front = F.greatest("own", "incoming")
+    late = fronts.join(F.broadcast(incoming), "block").where(F.col("event") < front - int(lateness_seconds) * 1_000_000)
+    return late.select("offset", "sensor_id", F.timestamp_micros("event").alias("event_time"),
+                       F.timestamp_micros(front).alias("front"), ((front - F.col("event")) / F.lit(1_000_000.0)).alias("lag_seconds"))
+
+
+def _fronts_by_range(readings: DataFrame) -> DataFrame:
+    """Each reading with its range's number, ``block``, and the front ``own`` within that range."""
+    checkpoint_root(readings.sparkSession)
+    rows = readings.select("offset", "sensor_id", F.unix_micros("event_time").alias("event")).checkpoint()
+    return (rows.repartitionByRange("offset").sortWithinPartitions("offset")
+            .mapInArrow(_running_front, "offset long, sensor_id string, event long, own long, block long").checkpoint())
+
+
+def _running_front(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the greatest event time before each row of a partition, null for its first, and the partition's number."""
+    block, front = TaskContext.get().partitionId(), None
+    for batch in batches:
+        event = batch.column(2).to_numpy()
+        if not len(event):
+            continue
+        running = np.maximum.accumulate(event if front is None else np.r_[front, event])
+        own = pa.array(running[:-1]) if front is not None else pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(running[:-1])])
+        front = running[-1]
+        yield pa.RecordBatch.from_arrays([*batch.columns, own, pa.array(np.full(len(event), block))],
+                                         ["offset", "sensor_id", "event", "own", "block"])
 
 
 def windows_to_repair(readings: DataFrame, lateness_seconds: int = 120) -> DataFrame:

@@ -190,8 +190,7 @@ def _seed_daily_table(spark, tables_dir, work) -> str:
 def window_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partial measure writes merged into the window table, latest non-null value winning."""
     _, path = _seed_window_table(spark, tables_dir, "window-stats-upsert")
-    jobs.upsert_window_stats(spark, path, _tables(spark, tables_dir).stat_writes(),
-                             order=("written_at", "batch_id"))
+    jobs.upsert_window_stats(spark, path, _tables(spark, tables_dir).stat_writes(), ordered=True)
     return scan_window_stats(spark, path)
 
 

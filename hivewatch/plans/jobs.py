@@ -1,7 +1,6 @@
 """Jobs that maintain the stored tables.
 
-Upserts read only the partitions the new rows touch, merge them with
-``merge_latest_non_null``, cut the lineage of the merged rows with a reliable
+Upserts read only the partitions the new rows touch, merge them, cut the lineage of the merged rows with a reliable
 ``checkpoint()`` (so the plan no longer reads the folder it is about to overwrite, and a
 lost executor recomputes from the checkpoint), and overwrite exactly those partitions.  An empty
 set of new rows writes nothing.  A table is created on its first write.  The jobs
@@ -21,19 +20,19 @@ from pyspark.sql import functions as F
 
 from hivewatch.functions.time import day_bounds, utc_date
 from hivewatch.operators.inventory import inventory_line_rejects, inventory_to_metadata, merge_metadata
-from hivewatch.operators.merge import merge_latest_non_null
+from hivewatch.operators.merge import merge_by_version, merge_latest_non_null, write_version
 from hivewatch.operators.readings import parse_readings, reading_line_rejects, windows_to_repair
 from hivewatch.operators.rollup import daily_rollup_all_days, filter_rollup_day, rollup_day_rows
 from hivewatch.operators.search import search_table
 from hivewatch.operators.views import write_lookup_views
 from hivewatch.operators.windows import window_stats
 from hivewatch.schemas import (
-    DAILY_COLUMNS, DAILY_KEY, MEASURES, METADATA_COLUMNS, WINDOW_COLUMNS, WINDOW_KEY,
+    DAILY_COLUMNS, DAILY_KEY, MEASURES, METADATA_COLUMNS, VERSIONED_STATS_SCHEMA, WINDOW_KEY,
 )
 from hivewatch.session import checkpoint_root
 from hivewatch.sources.tables import (
     DAILY_PARTITIONS, WINDOW_PARTITIONS, daily_partitions, read_sensor_inventory,
-    scan_daily_partitions, scan_window_partitions, scan_window_stats, stored_inventory,
+    scan_daily_partitions, scan_window_partitions, scan_window_stats, stored_inventory, to_instants,
     window_partitions, write_daily_rollup, write_sensor_inventory, write_table, write_window_stats,
 )
 
@@ -55,30 +54,29 @@ def _with_is_active(df: DataFrame) -> DataFrame:
     return df.withColumn("is_active", F.lit(None).cast("boolean"))
 
 
-def upsert_window_stats(spark: SparkSession, table_path: str, updates: DataFrame,
-                        order: tuple[str, ...] = ()) -> int:
+def upsert_window_stats(spark: SparkSession, table_path: str, updates: DataFrame, ordered: bool = False) -> int:
     """Merge partial window rows into the window table at ``table_path``.
 
-    Per key and measure the latest non-null value wins: stored rows are older than every
-    update, updates are ordered by ``order`` (e.g. ``("written_at", "batch_id")``) and ties
-    go to the greatest value.  ``is_active`` keeps its stored value.  Only the day/hour
-    partitions the updates touch are read and rewritten.  Returns the number of touched
-    partitions; 0 means nothing was written.
+    Per key and measure the latest non-null value wins, and ``is_active`` keeps its stored value.  Plain
+    updates are newer than every stored row.  ``ordered`` ones have ``written_at`` and ``batch_id``, which
+    are stored with each measure they set, so they may come in any order, and again: an old write
+    never replaces a newer one.  Only the day/hour partitions the updates touch are read and
+    rewritten.  Returns the number of touched partitions; 0 means nothing was written.
     """
     checkpoint_root(spark)
     # Persisted, not checkpointed: the updates are read twice (partition list, merge) and a
     # lost block is recomputed from their durable source.  The merged rows are checkpointed
     # below, which cuts the lineage to the partitions about to be overwritten.
-    updates = _with_is_active(updates).persist(StorageLevel.MEMORY_AND_DISK)
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = _touched(window_partitions(updates), WINDOW_PARTITIONS)
         if not touched:
             return 0
-        stored = scan_window_partitions(spark, table_path, touched)
+        stored = scan_window_partitions(spark, table_path, touched, versions=True)
         if stored is None:
-            stored = _empty(spark, updates, WINDOW_COLUMNS)
-        merged = merge_latest_non_null(stored, updates, WINDOW_KEY, MEASURES, order, ("is_active",))
-        merged = merged.select(*WINDOW_COLUMNS).checkpoint()
+            stored = spark.createDataFrame([], to_instants(spark.createDataFrame([], VERSIONED_STATS_SCHEMA), VERSIONED_STATS_SCHEMA).schema)
+        version = write_version(F.col("written_at"), F.col("batch_id")) if ordered else None
+        merged = merge_by_version(stored, updates, WINDOW_KEY, MEASURES, version, ("is_active",)).checkpoint()
     finally:
         updates.unpersist()
     write_window_stats(merged, table_path, "overwrite_partitions")
@@ -99,7 +97,7 @@ def upsert_daily_rollup(spark: SparkSession, table_path: str, updates: DataFrame
         stored = scan_daily_partitions(spark, table_path, touched)
         if stored is None:
             stored = _empty(spark, updates, DAILY_COLUMNS)
-        merged = merge_latest_non_null(stored, updates, DAILY_KEY, MEASURES, (), ("is_active",))
+        merged = merge_latest_non_null(stored, updates, DAILY_KEY, MEASURES, ("is_active",))
         merged = merged.select(*DAILY_COLUMNS).checkpoint()
     finally:
         updates.unpersist()

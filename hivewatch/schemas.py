@@ -52,6 +52,10 @@ WINDOW_STATS_SCHEMA = _fields(
 STAT_WRITES_SCHEMA = _fields(
     [("batch_id", T.LongType()), ("written_at", T.TimestampNTZType()), ("sensor_id", T.StringType()),
      ("reading_time", T.TimestampNTZType())] + _MEASURE_FIELDS)
+# Which write a measure comes from, a greater number being later; null unless it came from an ordered write.
+VERSIONS = tuple(f"version_{m}" for m in MEASURES)
+VERSION_TYPE = T.DecimalType(38, 0)
+VERSIONED_STATS_SCHEMA = T.StructType([*WINDOW_STATS_SCHEMA, *[T.StructField(v, VERSION_TYPE) for v in VERSIONS]])
 DAILY_ROLLUP_SCHEMA = _fields(
     [("sensor_id", T.StringType()), ("date", T.TimestampNTZType()),
      ("is_active", T.BooleanType())] + _MEASURE_FIELDS)

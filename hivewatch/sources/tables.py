@@ -18,12 +18,14 @@ from pyspark.sql import types as T
 from hivewatch.functions.time import as_instant, as_utc_wallclock, utc_datetime, wallclock_lit
 from hivewatch.schemas import (
     DAILY_COLUMNS, DAILY_ROLLUP_SCHEMA, INVENTORY_LINES_SCHEMA, READING_LINES_SCHEMA,
-    SENSOR_INVENTORY_SCHEMA, STAT_WRITES_SCHEMA, WINDOW_COLUMNS, WINDOW_STATS_SCHEMA,
+    SENSOR_INVENTORY_SCHEMA, STAT_WRITES_SCHEMA, VERSIONED_STATS_SCHEMA, VERSIONS, WINDOW_COLUMNS,
+    WINDOW_STATS_SCHEMA,
 )
 
 WINDOW_PARTITIONS = ("day", "hour")
 DAILY_PARTITIONS = ("day",)
 INVENTORY_PARTITION = "part"
+_PARTITION_FIELDS = {"day": T.StructField("day", T.DateType()), "hour": T.StructField("hour", T.IntegerType())}
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -137,7 +139,9 @@ def _scan_partitions(spark: SparkSession, path: str, partitions, values,
     table; None when none of them exists yet.  A table stored without these partitions is an
     error, as its rows would be taken for missing."""
     try:
-        raw = (spark.read.option("basePath", path)
+        # A given schema also reads files that lack some of its columns.
+        whole = T.StructType([*schema, *[_PARTITION_FIELDS[p] for p in partitions]])
+        raw = (spark.read.schema(whole).option("basePath", path)
                .parquet(_partition_glob(path, partitions, values)))
     except AnalysisException as error:
         _expect_missing(error)
@@ -147,10 +151,10 @@ def _scan_partitions(spark: SparkSession, path: str, partitions, values,
     return _to_instants(raw.where(partition_filter(partitions, values)), schema)
 
 
-def scan_window_partitions(spark: SparkSession, path: str, values) -> DataFrame | None:
+def scan_window_partitions(spark: SparkSession, path: str, values, versions: bool = False) -> DataFrame | None:
     """Rows of the given ``(day, hour)`` partitions of a window table written by this library,
-    or None when none of them exists."""
-    return _scan_partitions(spark, path, WINDOW_PARTITIONS, values, WINDOW_STATS_SCHEMA)
+    or None when none of them exists; with ``versions``, also which write each measure comes from."""
+    return _scan_partitions(spark, path, WINDOW_PARTITIONS, values, VERSIONED_STATS_SCHEMA if versions else WINDOW_STATS_SCHEMA)
 
 
 def scan_daily_partitions(spark: SparkSession, path: str, values) -> DataFrame | None:
@@ -232,9 +236,10 @@ def write_window_stats(df: DataFrame, path: str, mode: str = "overwrite_partitio
     """Write window rows partitioned by UTC day and hour.
 
     ``overwrite_partitions`` replaces only the partitions present in ``df`` (creating the
-    table on first write); ``overwrite`` replaces the whole table.
+    table on first write); ``overwrite`` replaces the whole table.  Versions of measures are
+    stored where ``df`` has them.
     """
-    _write(window_partitions(df), WINDOW_COLUMNS, WINDOW_PARTITIONS, ("sensor_id",), path, mode)
+    _write(window_partitions(df), [*WINDOW_COLUMNS, *(v for v in VERSIONS if v in df.columns)], WINDOW_PARTITIONS, ("sensor_id",), path, mode)
 
 
 def write_daily_rollup(df: DataFrame, path: str, mode: str = "overwrite_partitions") -> None:

@@ -105,8 +105,8 @@ def test_reading_dedup_keeps_first_arrival(spark):
     assert got == {"a": (1, 2), "b": (2, 1), "": (4, 2), "a\r": (5, 1)}
 
 
-@pytest.mark.parametrize("block", [7, 65_536])
-def test_late_readings_match_brute_force(spark, block):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_late_readings_match_brute_force(spark, coalesce):
     rng = random.Random(7)
     base = datetime(2026, 3, 2, 12, 0, 0)
     lines, t = [], base
@@ -115,10 +115,16 @@ def test_late_readings_match_brute_force(spark, block):
         event = t - timedelta(seconds=rng.choice([0, 0, 0, 30, 200, 3000]))
         lines.append(f"s{rng.randint(1, 5)},true,humidity,1,{event:%Y-%m-%d %H:%M:%S}")
     rng.shuffle(lines)
-    # Uneven gaps: some blocks are full, most are empty.
+    # Most offsets lie far apart, the others close together.
     offsets = sorted(rng.sample(range(1000), 250) + rng.sample(range(10 ** 6, 10 ** 9), 150))
     readings = R.parse_readings(feed(spark, [(n, base, line) for n, line in zip(offsets, lines)]))
-    got = {r.offset: (r.front, r.lag_seconds) for r in R.late_readings(readings, block=block).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        got = {r.offset: (r.front, r.lag_seconds) for r in R.late_readings(readings).collect()}
+        sizes = [r["count"] for r in R._fronts_by_range(readings).groupBy("block").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 400 and max(sizes) < 2 * 400 / len(sizes) and (coalesce == "true" or len(sizes) > 4)
     rows = sorted(readings.select("offset", "event_time").collect())
     expected, front = {}, None
     for r in rows:

@@ -73,14 +73,14 @@ def test_latest_non_null_write_wins(spark, scratch):
         (3, datetime(2026, 3, 2, 13), "s", key_time, *measures(avg_temperature=4.0)),
         (3, datetime(2026, 3, 2, 13), "s", key_time, *measures(avg_temperature=5.0)),
     ])
-    assert jobs.upsert_window_stats(spark, table, writes, order=("written_at", "batch_id")) == 1
+    assert jobs.upsert_window_stats(spark, table, writes, ordered=True) == 1
     row = scan_window_stats(spark, table).collect()
     assert len(row) == 1
     assert (row[0].min_temperature, row[0].max_temperature, row[0].avg_temperature) == (2.0, 9.0, 5.0)
     # The same writes again change nothing; an empty set writes nothing.
-    jobs.upsert_window_stats(spark, table, writes, order=("written_at", "batch_id"))
+    jobs.upsert_window_stats(spark, table, writes, ordered=True)
     assert_same_rows([tuple(r) for r in scan_window_stats(spark, table).collect()], [tuple(row[0])])
-    assert jobs.upsert_window_stats(spark, table, writes.limit(0), order=("written_at", "batch_id")) == 0
+    assert jobs.upsert_window_stats(spark, table, writes.limit(0), ordered=True) == 0
 
 
 def test_upsert_keeps_stored_values_and_untouched_partitions(spark, scratch):
@@ -95,7 +95,7 @@ def test_upsert_keeps_stored_values_and_untouched_partitions(spark, scratch):
                                  *measures(max_humidity=3.0, avg_humidity=2.5)),
                                 (1, datetime(2026, 3, 3), "n", datetime(2026, 3, 2, 10, 6),
                                  *measures(avg_movement=1.0))])
-    jobs.upsert_window_stats(spark, table, writes, order=("written_at", "batch_id"))
+    jobs.upsert_window_stats(spark, table, writes, ordered=True)
     assert sorted(os.listdir(f"{table}/day=2026-03-02/hour=14")) == untouched
     got = {(r.sensor_id, r.reading_time.hour): r for r in scan_window_stats(spark, table).collect()}
     assert len(got) == 3
@@ -207,7 +207,7 @@ def test_upsert_reads_only_exact_touched_partitions(spark, scratch):
         (1, datetime(2026, 3, 4), "s", datetime(2026, 3, 2, 10, 5), *measures(max_humidity=9.0)),
         (1, datetime(2026, 3, 4), "s", datetime(2026, 3, 3, 11, 5), *measures(max_humidity=8.0)),
     ])
-    assert jobs.upsert_window_stats(spark, table, writes, order=("written_at", "batch_id")) == 2
+    assert jobs.upsert_window_stats(spark, table, writes, ordered=True) == 2
     assert sorted(os.listdir(f"{table}/day=2026-03-02/hour=11")) == kept[11]
     assert sorted(os.listdir(f"{table}/day=2026-03-03/hour=10")) == kept[10]
     got = sorted((r.reading_time, r.min_humidity, r.max_humidity) for r in scan_window_stats(spark, table).collect())

@@ -84,7 +84,7 @@ def test_window_stats_stream_arrival_equals_batch_merge(spark, data_root):
     tables = TableSet(spark, folder)
     streamed = _by_key(catalog.window_stats_stream_arrival(spark, folder))
     computed = W.window_stats(R.arrival_readings(tables.reading_lines()))
-    merged = merge_latest_non_null(tables.window_stats(), computed, WINDOW_KEY, MEASURES, (),
+    merged = merge_latest_non_null(tables.window_stats(), computed, WINDOW_KEY, MEASURES,
                                    ("is_active",)).select(*WINDOW_COLUMNS)
     batch = _by_key(merged)
     last = tables.reading_lines().agg(F.max("arrived_at")).first()[0]

@@ -175,7 +175,7 @@ def test_stat_writes_stream_equals_batch_upsert(spark, scratch):
     expected_table, streamed_table = f"{scratch}/expected", f"{scratch}/streamed"
     write_window_stats(stored, expected_table, "overwrite")
     write_window_stats(stored, streamed_table, "overwrite")
-    jobs.upsert_window_stats(spark, expected_table, write_rows(spark, writes), ("written_at", "batch_id"))
+    jobs.upsert_window_stats(spark, expected_table, write_rows(spark, writes), ordered=True)
 
     folder = f"{scratch}/writes"
     os.makedirs(folder)

@@ -21,7 +21,8 @@ def count_document_tokens(spark: SparkSession, path: str, end_id: int, token_byt
 
     The files hold little-endian token ids of ``token_bytes`` bytes and nothing else; a document
     ends at ``end_id``, which does not count.  Documents are numbered from 0 in each file.
-    Tokens after the last end are a document that has not ``ended``.  An empty file has none.
+    Tokens after the last end are a document that has not ``ended``.  An empty file has none,
+    and bytes too few for a last token do not count.
     ``path`` must be in a file system that Arrow can open.
 
     Files are searched in blocks.  A running total over one small row per block of a file then
@@ -42,7 +43,7 @@ def count_document_tokens(spark: SparkSession, path: str, end_id: int, token_byt
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends, pa.list_(pa.int64()))],
                                              ["file", "tokens", "start", "ends"])
 
-    files = spark.read.format("binaryFile").load(path).where("length > 0").select(
+    files = spark.read.format("binaryFile").load(path).where(f"length >= {token_bytes}").select(
         F.col("path").alias("file"), F.expr(f"length div {token_bytes}").alias("tokens"))
     blocks = files.select("file", "tokens", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(block_tokens).cast("long"))).alias("start"))

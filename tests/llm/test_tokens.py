@@ -53,6 +53,7 @@ def test_documents_are_counted_across_blocks(spark, tmp_path):
     files = {"a": [5, 6, 0, 0, 7, 8, 9, 0, 4], "b": [0], "c": [], "d": [3] * 11}
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, "<u2").tobytes())
+    (tmp_path / "e").write_bytes(b"x")
     expected = {("a", 0, 0, 2, True), ("a", 1, 3, 0, True), ("a", 2, 4, 3, True), ("a", 3, 8, 1, False),
                 ("b", 0, 0, 0, True), ("d", 0, 0, 11, False)}
     for block in (1, 2, 3, 100):

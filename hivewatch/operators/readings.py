@@ -14,7 +14,7 @@ from hivewatch.functions.parsing import (
     finite_decimal, has_fields, last_field, nth_field, strict_datetime,
 )
 from hivewatch.functions.time import utc_date
-from hivewatch.operators.windows import window_stats
+from hivewatch.operators.windows import window_stats, window_stats_by_minute
 from hivewatch.schemas import METRICS, WINDOW_KEY
 from hivewatch.session import checkpoint_root
 
@@ -217,7 +217,7 @@ def windows_to_repair(readings: DataFrame, lateness_seconds: int = 120) -> DataF
     known = filter_metric(readings)
     late = late_readings(readings, lateness_seconds).select("offset")
     touched = window_stats(known.join(late, "offset", "left_semi")).select(*WINDOW_KEY)
-    return window_stats(known).join(touched, list(WINDOW_KEY), "left_semi")
+    return window_stats_by_minute(known).join(touched, list(WINDOW_KEY), "left_semi")
 
 
 def approx_daily_distinct_sensors(readings: DataFrame, rsd: float = 0.01) -> DataFrame:

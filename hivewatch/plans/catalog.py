@@ -115,7 +115,7 @@ def approx_reading_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-minute window statistics sliding by one minute, one wide row per sensor and window."""
-    return windows.window_stats(_readings(spark, tables_dir))
+    return windows.window_stats_by_minute(_readings(spark, tables_dir))
 
 
 def window_avg(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from hivewatch.operators.readings import parse_readings, reading_line_rejects, w
 from hivewatch.operators.rollup import daily_rollup_all_days, filter_rollup_day, rollup_day_rows
 from hivewatch.operators.search import search_table
 from hivewatch.operators.views import write_lookup_views
-from hivewatch.operators.windows import window_stats
+from hivewatch.operators.windows import window_stats_by_minute
 from hivewatch.schemas import (
     DAILY_COLUMNS, DAILY_KEY, MEASURES, METADATA_COLUMNS, VERSIONED_STATS_SCHEMA, WINDOW_KEY,
 )
@@ -150,7 +150,7 @@ def window_stats_backfill(spark: SparkSession, lines: DataFrame, window_path: st
     table, every computed row newer than every stored row; rejected lines go to the quarantine.
     Only the day/hour partitions the feed touches are rewritten.  Returns touched partitions."""
     write_table(reading_line_rejects(lines), quarantine_path, "overwrite")
-    return upsert_window_stats(spark, window_path, window_stats(parse_readings(lines)))
+    return upsert_window_stats(spark, window_path, window_stats_by_minute(parse_readings(lines)))
 
 
 def late_window_repair(spark: SparkSession, lines: DataFrame, window_path: str) -> dict[date, int]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hivewatch.operators import inventory as inv
 from hivewatch.operators import quality, readings, rollup, search, views, windows
 from hivewatch.plans import jobs
-from hivewatch.schemas import DAILY_COLUMNS, METADATA_COLUMNS, WINDOW_COLUMNS
+from hivewatch.schemas import DAILY_COLUMNS, METADATA_COLUMNS
 from hivewatch.session import work_dir
 from hivewatch.sources.tables import (
     TableSet, read_stored, scan_daily_rollup, scan_window_stats, write_daily_rollup, write_sensor_inventory,

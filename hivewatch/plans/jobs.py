@@ -74,7 +74,7 @@ def upsert_window_stats(spark: SparkSession, table_path: str, updates: DataFrame
             return 0
         stored = scan_window_partitions(spark, table_path, touched, versions=True)
         if stored is None:
-            stored = spark.createDataFrame([], to_instants(spark.createDataFrame([], VERSIONED_STATS_SCHEMA), VERSIONED_STATS_SCHEMA).schema)
+            stored = to_instants(spark.createDataFrame([], VERSIONED_STATS_SCHEMA), VERSIONED_STATS_SCHEMA)
         version = write_version(F.col("written_at"), F.col("batch_id")) if ordered else None
         merged = merge_by_version(stored, updates, WINDOW_KEY, MEASURES, version, ("is_active",)).checkpoint()
     finally:

@@ -21,7 +21,8 @@ def number_lines(lines: DataFrame, file_number: Column) -> DataFrame:
     """``source_file``, ``line_no`` from 1, ``offset`` and ``line`` of raw lines (source_file, block, line).
 
     Large files are read in blocks.  Lines are numbered within each block, and what stands in a
-    file's earlier blocks is known from one row per block.  ``offset`` depends on the file's number and the line alone.
+    file's earlier blocks is known from one row per block.  ``offset`` depends on the file's number
+    and the line's alone.
     """
     checkpoint_root(lines.sparkSession)
     # Stored once, so that blocks and the order within them stay the same for both steps.
@@ -32,7 +33,8 @@ def number_lines(lines: DataFrame, file_number: Column) -> DataFrame:
     inside = F.row_number().over(Window.partitionBy("source_file", "block").orderBy("_order"))
     numbered = read.withColumn("_inside", inside).join(blocks, ["source_file", "block"])
     line_no = F.col("_before") + F.col("_inside")
-    return numbered.select("source_file", line_no.alias("line_no"), (file_number * LINES_PER_FILE + line_no).alias("offset"), "line")
+    return numbered.select("source_file", line_no.alias("line_no"),
+                           (file_number * LINES_PER_FILE + line_no).alias("offset"), "line")
 
 
 def start_file_landing(spark: SparkSession, folder: str, table_path: str, checkpoint: str, *, glob: str = "*.txt",

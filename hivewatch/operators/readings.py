@@ -20,6 +20,7 @@ from hivewatch.session import checkpoint_root
 
 # Reasons a feed line is refused, checked in this order.
 REJECT_REASONS = ("too_few_fields", "empty_id", "bad_value", "bad_time")
+HOUR_MICROS = 3_600_000_000
 
 
 def _reading_fields(lines: DataFrame):
@@ -90,6 +91,37 @@ def filter_metric(readings: DataFrame, metrics: Iterable[str] = METRICS) -> Data
     return readings.where(F.col("metric").isin(list(metrics)))
 
 
+def twelve_hour_readings(lines: DataFrame) -> DataFrame:
+    """``parse_readings`` for senders that write the time on a 12-hour clock without AM or PM.
+
+    A written time means two times of its date, twelve hours apart.  ``event_time`` is the one nearer
+    to the line's arrival, the earlier one if both are equally near; so it is right for lines that
+    arrive within six hours.  Hours that a 12-hour clock doesn't have, 00 and 13 to 23, stay as written.
+    """
+    written = F.unix_micros("event_time")
+    hour = F.pmod(F.floor(written / HOUR_MICROS), F.lit(24))
+    morning = F.when(hour == 12, written - 12 * HOUR_MICROS).otherwise(written)
+    meant = F.when(F.unix_micros("arrived_at") - morning > 6 * HOUR_MICROS, morning + 12 * HOUR_MICROS).otherwise(morning)
+    return parse_readings(lines).withColumn(
+        "event_time", F.when(hour.between(1, 12), F.timestamp_micros(meant)).otherwise(F.col("event_time")))
+
+
+def place_readings(readings: DataFrame, stays: DataFrame) -> DataFrame:
+    """Readings with the hive, wing and floor where their sensor stood at ``event_time``, null where unknown.
+
+    ``stays`` are those of ``sensor_placement_history``.  Of the stays that began by then, that of the
+    latest load counts.  Each stay is first cut where one of a later load begins, so that a
+    reading meets at most one.
+    """
+    later = Window.partitionBy("sensor_id").orderBy(F.desc("from_load")).rowsBetween(Window.unboundedPreceding, -1)
+    spans = stays.select("sensor_id", "hive", "wing", "floor", F.col("valid_from").alias("_from"),
+                         F.min("valid_from").over(later).alias("_to"))
+    spans = spans.where(F.col("_to").isNull() | (F.col("_from") < F.col("_to"))).withColumnRenamed("sensor_id", "_sensor")
+    stood = ((F.col("sensor_id") == F.col("_sensor")) & (F.col("event_time") >= F.col("_from"))
+             & (F.col("_to").isNull() | (F.col("event_time") < F.col("_to"))))
+    return readings.join(spans, stood, "left").drop("_sensor", "_from", "_to")
+
+
 def arrival_readings(lines: DataFrame, metrics: Iterable[str] = METRICS,
                      clock: Column | None = None) -> DataFrame:
     """Readings timed by arrival: the line's own time field is never read.

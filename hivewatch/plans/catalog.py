@@ -26,8 +26,8 @@ from hivewatch.sources.tables import (
     TableSet, read_stored, scan_daily_rollup, scan_window_stats, write_daily_rollup, write_sensor_inventory,
     write_window_stats,
 )
+from hivewatch.streaming import alarms, live
 from hivewatch.streaming import feed as streams
-from hivewatch.streaming import live
 
 
 def _utc(*args) -> datetime:
@@ -36,10 +36,13 @@ def _utc(*args) -> datetime:
 
 ROLLUP_AS_OF = _utc(2026, 3, 3, 10, 0, 0)
 UPSERT_AS_OF = _utc(2026, 3, 1, 6, 0, 0)
+EXPIRY_AS_OF = _utc(2026, 3, 5, 10, 0, 0)
 SILENT_DAY = date(2026, 3, 3)
 # The demo search point: the hive-4 site, and a 500 km radius.
 SITE_LAT, SITE_LON = 37.238754, -76.509674
 DEMO_RADIUS_KM = 500.0
+# The highest normal values, above which a sensor raises an alarm.
+ALARM_LIMITS = {"temperature": 35.0, "humidity": 70.0}
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -153,6 +156,20 @@ def window_stats_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.window_stats_gaps(_tables(spark, tables_dir).window_stats())
 
 
+def floor_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The climate of every floor, minute by minute, each reading counted where its sensor stood at the time."""
+    t, path = _tables(spark, tables_dir), f"{work_dir(spark, 'floor-windows')}/floor_window_stats"
+    jobs.floor_windows_job(spark, t.reading_lines(), t.inventory_lines(), path)
+    return read_stored(spark, path)
+
+
+def window_stats_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The window table without rows older than three days whose day the daily table already holds."""
+    t, path = _tables(spark, tables_dir), f"{work_dir(spark, 'window-stats-expiry')}/window_stats"
+    jobs.expire_window_stats(spark, t.path("window_stats"), t.path("daily_rollup"), path, EXPIRY_AS_OF, 3)
+    return scan_window_stats(spark, path)
+
+
 def latest_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sensor's five most recent window rows, newest first."""
     return rollup.latest_window_stats(_tables(spark, tables_dir).window_stats(), 5)
@@ -562,6 +579,13 @@ def sensor_last_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, f"{work}/board", board)
 
 
+def sensor_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alarm of a sensor above its limit, raised and cleared by a stream over the feed."""
+    work = work_dir(spark, "alarms")
+    _run(alarms.start_alarms(_feed(spark, tables_dir), ALARM_LIMITS, f"{work}/alarms", f"{work}/checkpoint"))
+    return alarms.read_alarms(spark, f"{work}/alarms")
+
+
 def stream_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stream of partial writes merged into the window table batch by batch."""
     work, path = _seed_window_table(spark, tables_dir, "stream-to-table")

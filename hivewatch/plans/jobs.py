@@ -12,27 +12,29 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hivewatch.functions.time import day_bounds, utc_date
-from hivewatch.operators.inventory import inventory_line_rejects, inventory_to_metadata, merge_metadata
+from hivewatch.operators.inventory import (
+    inventory_line_rejects, inventory_to_metadata, merge_metadata, sensor_placement_history,
+)
 from hivewatch.operators.merge import merge_by_version, merge_latest_non_null, write_version
-from hivewatch.operators.readings import parse_readings, reading_line_rejects, windows_to_repair
-from hivewatch.operators.rollup import daily_rollup_all_days, filter_rollup_day, rollup_day_rows
+from hivewatch.operators.readings import parse_readings, place_readings, reading_line_rejects, windows_to_repair
+from hivewatch.operators.rollup import daily_rollup_all_days, filter_rollup_day, rollup_day_rows, rows_not_rolled_up
 from hivewatch.operators.search import search_table
 from hivewatch.operators.views import write_lookup_views
-from hivewatch.operators.windows import window_stats_by_minute
+from hivewatch.operators.windows import minute_parts, place_windows_from_parts, window_stats_by_minute
 from hivewatch.schemas import (
-    DAILY_COLUMNS, DAILY_KEY, MEASURES, METADATA_COLUMNS, VERSIONED_STATS_SCHEMA, WINDOW_KEY,
+    DAILY_COLUMNS, DAILY_KEY, MEASURES, METADATA_COLUMNS, METRICS, VERSIONED_STATS_SCHEMA, WINDOW_KEY,
 )
 from hivewatch.session import checkpoint_root
 from hivewatch.sources.tables import (
     DAILY_PARTITIONS, WINDOW_PARTITIONS, daily_partitions, read_sensor_inventory,
-    scan_daily_partitions, scan_window_partitions, scan_window_stats, stored_inventory, to_instants,
+    scan_daily_partitions, scan_daily_rollup, scan_window_partitions, scan_window_stats, stored_inventory, to_instants,
     window_partitions, write_daily_rollup, write_sensor_inventory, write_table, write_window_stats,
 )
 
@@ -176,6 +178,35 @@ def daily_rollup_repair(spark: SparkSession, lines: DataFrame, window_path: str,
     return days
 
 
+def expire_window_stats(spark: SparkSession, window_path: str, daily_path: str, target_path: str, as_of: datetime,
+                        keep_days: int) -> None:
+    """Write the window table without old rows that the daily table holds to a new folder, ``target_path``.
+
+    Old are UTC days that ended at least ``keep_days`` days before the start of ``as_of``'s day.  Of those, a
+    sensor's rows go only if ``rows_not_rolled_up`` says so.  The present table stays as it is until
+    its readers have moved to the new one.  Newer rows are copied without being compared.
+    """
+    limit, _ = day_bounds(as_of, keep_days)
+    daily = scan_daily_rollup(spark, daily_path, hi=limit + timedelta(microseconds=1))
+    kept = rows_not_rolled_up(scan_window_stats(spark, window_path, hi=limit, versions=True), daily)
+    write_window_stats(kept.unionByName(scan_window_stats(spark, window_path, lo=limit, versions=True)), target_path, "error")
+
+
+def floor_windows_job(spark: SparkSession, lines: DataFrame, inventory_lines: DataFrame, target_path: str) -> int:
+    """Write the window statistics of every floor over the whole feed to a new folder, ``target_path``.
+
+    Each reading counts where its sensor stood when it was taken.  Returns the number of readings
+    of the known metrics without a place, which count nowhere.
+    """
+    checkpoint_root(spark)
+    placed = place_readings(parse_readings(lines), sensor_placement_history(inventory_lines))
+    parts = minute_parts(placed, "hive", "floor").checkpoint()
+    lost = parts.where(F.col("hive").isNull()).agg(F.sum(sum(F.col(f"n_{m}") for m in METRICS))).first()[0] or 0
+    log.info("%d readings without a place", lost)
+    write_table(place_windows_from_parts(parts.where(F.col("hive").isNotNull()), "hive", "floor"), target_path, "error")
+    return lost
+
+
 def write_reading_rejects(lines: DataFrame, quarantine_path: str) -> None:
     """Write the feed lines ``parse_readings`` refuses, with their reasons, to a quarantine table."""
     write_table(reading_line_rejects(lines), quarantine_path, "overwrite")

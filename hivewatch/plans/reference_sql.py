@@ -486,3 +486,39 @@ stays AS (
 SELECT sensor_id, load_id AS from_load, loaded_at AS valid_from,
        lead(loaded_at) OVER (PARTITION BY sensor_id ORDER BY load_id) AS valid_to, hive, wing, floor
 FROM stays"""
+
+# Each reading at the place of the latest load among its sensor's stays that had begun.
+FLOOR_WINDOW_STATS_SQL = f"""WITH {CLASSIFIED_LINES}, history AS ({SENSOR_PLACEMENT_HISTORY_SQL}),
+placed_readings AS (
+  SELECT r.*, h.hive, h.floor FROM metric_readings r JOIN history h ON h.sensor_id = r.sensor_id AND h.valid_from <= r.event_time
+  QUALIFY row_number() OVER (PARTITION BY r."offset" ORDER BY h.from_load DESC) = 1
+)
+SELECT hive, floor, date_trunc('minute', event_time) + to_minutes(k.range + 1) AS reading_time, count(DISTINCT sensor_id) AS sensors,
+""" + ", ".join(f"{f}(value) FILTER (WHERE metric = '{m}') AS {f}_{m}" for m in ("temperature", "humidity", "movement")
+                for f in ("min", "max", "avg")) + " FROM placed_readings, range(10) k GROUP BY ALL"
+
+# An old window row goes if a daily row of its sensor and day has every measure that the day's windows have.
+WINDOW_STATS_EXPIRY_SQL = """WITH days AS (
+  SELECT sensor_id, CAST(CAST(reading_time AS DATE) + 1 AS TIMESTAMP) AS date, """ + ", ".join(
+    f"count({m}) AS {m}" for m in MEASURE_LIST.split(", ")) + """
+  FROM window_stats WHERE reading_time < TIMESTAMP '2026-03-02 00:00:00' GROUP BY ALL
+)
+SELECT * FROM window_stats w WHERE NOT EXISTS (
+  SELECT 1 FROM days d JOIN daily_rollup r ON r.sensor_id = d.sensor_id AND r.date = d.date
+  WHERE d.sensor_id = w.sensor_id AND d.date = CAST(w.reading_time AS DATE) + 1 AND """ + " AND ".join(
+    f"(d.{m} = 0 OR r.{m} IS NOT NULL)" for m in MEASURE_LIST.split(", ")) + ")"
+
+SENSOR_ALARMS_SQL = f"""WITH {CLASSIFIED_LINES},
+counted AS (
+  SELECT *, value > CASE metric WHEN 'temperature' THEN 35 ELSE 70 END AS above FROM readings
+  WHERE metric IN ('temperature', 'humidity') AND event_time <= arrived_at + INTERVAL 2 MINUTE
+  WINDOW earlier AS (PARTITION BY sensor_id, metric ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  QUALIFY event_time > coalesce(max(event_time) OVER earlier, TIMESTAMP '0001-01-01 00:00:00')
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT above) OVER (
+    PARTITION BY sensor_id, metric ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run FROM counted
+)
+SELECT sensor_id, metric, min(event_time) FILTER (WHERE above) AS opened_at, max(event_time) FILTER (WHERE NOT above) AS closed_at,
+       count(*) FILTER (WHERE above) AS readings, max(value) FILTER (WHERE above) AS peak
+FROM numbered GROUP BY sensor_id, metric, run HAVING bool_or(above)"""

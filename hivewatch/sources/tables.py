@@ -100,13 +100,14 @@ def read_stat_writes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_window_stats(spark: SparkSession, path: str, lo: datetime | None = None,
-                      hi: datetime | None = None) -> DataFrame:
+                      hi: datetime | None = None, versions: bool = False) -> DataFrame:
     """The stored window table with its fixed schema, optionally limited to ``lo <= reading_time < hi``.
 
-    Values are returned as stored, nulls and NaN included.
+    Values are returned as stored, nulls and NaN included; with ``versions``, also which write
+    each measure comes from.
     """
-    raw = _bounded(_read(spark, path, WINDOW_STATS_SCHEMA), "reading_time", lo, hi)
-    return _to_instants(raw, WINDOW_STATS_SCHEMA)
+    schema = VERSIONED_STATS_SCHEMA if versions else WINDOW_STATS_SCHEMA
+    return _to_instants(_bounded(_read(spark, path, schema), "reading_time", lo, hi), schema)
 
 
 def scan_daily_rollup(spark: SparkSession, path: str, lo: datetime | None = None,

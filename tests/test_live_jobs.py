@@ -11,8 +11,8 @@ from hivewatch.operators import rollup
 from hivewatch.operators import windows as W
 from hivewatch.plans import jobs
 from hivewatch.sources.tables import read_stored, scan_daily_rollup, scan_window_stats, write_daily_rollup, write_window_stats
+from hivewatch.streaming import alarms, live
 from hivewatch.streaming import feed as S
-from hivewatch.streaming import live
 from tests.builders import daily_rows, feed, measures, window_rows
 from tests.rows import assert_same_rows
 from tests.test_streaming import _write_chunks
@@ -93,6 +93,40 @@ def test_board_holds_the_latest_values(spark, scratch, chunks):
         s: {c: row.get(c) for c in board.columns if c != "sensor_id"} for s, row in expected.items()}
 
 
+@pytest.mark.parametrize("chunks", [1, 4])
+def test_alarms_open_and_close(spark, scratch, chunks):
+    rows, limits = _two_nights(8), {"temperature": 20, "humidity": 5.5}
+    start = lambda lines: alarms.start_alarms(lines, limits, f"{scratch}/alarms", f"{scratch}/checkpoint")
+    _follow(spark, f"{scratch}/feed", rows, chunks, start, f"{scratch}/checkpoint")
+    last, expected = {}, []
+    for r in sorted(R.parse_readings(feed(spark, rows)).collect(), key=lambda r: r.offset):
+        key = (r.sensor_id, r.metric)
+        before, alarm = last.get(key, (datetime.min, None))
+        if r.metric not in limits or r.event_time <= before or r.event_time > r.arrived_at + timedelta(minutes=2):
+            continue
+        if r.value > limits[r.metric]:
+            if alarm is None:
+                alarm = [*key, r.event_time, None, 0, r.value]
+                expected.append(alarm)
+            alarm[4:] = alarm[4] + 1, max(alarm[5], r.value)
+        elif alarm is not None:
+            alarm[3], alarm = r.event_time, None
+        last[key] = (r.event_time, alarm)
+    assert any(a[3] is None for a in expected) and any(a[4] > 1 for a in expected)
+    assert_same_rows(alarms.read_alarms(spark, f"{scratch}/alarms").collect(), expected)
+
+
+def test_an_open_alarm_can_be_read_at_once(spark, scratch):
+    opened = datetime(2026, 3, 2, 10)
+    start = lambda: alarms.start_alarms(S.feed_stream(spark, f"{scratch}/feed"), {"humidity": 5}, f"{scratch}/alarms", f"{scratch}/checkpoint")
+    for part, (value, closed) in enumerate([("9", None), ("11", None), ("5", opened + timedelta(seconds=2))]):
+        at = opened + timedelta(seconds=part)
+        _write_chunks(f"{scratch}/feed", [(part, at, f"a,true,humidity,{value},{at}")], 1, first_index=part)
+        start().awaitTermination()
+        found = alarms.read_alarms(spark, f"{scratch}/alarms").collect()
+        assert [tuple(r) for r in found] == [("a", "humidity", opened, closed, min(part + 1, 2), 9.0 if part == 0 else 11.0)]
+
+
 def test_minute_parts_give_the_same_windows(spark):
     readings = R.arrival_readings(feed(spark, _two_nights(7)))
     parts = W.minute_parts(readings)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hivewatch.operators import readings as R
 from hivewatch.operators import windows as W
-from tests.builders import feed
+from hivewatch.plans import jobs
+from hivewatch.sources.tables import read_stored
+from tests.builders import feed, inventory_lines
 
 # Invented feed lines around midnight: three layouts, an unknown metric, a bad value, a short line.
 MIDNIGHT_LINES = [
@@ -187,3 +189,33 @@ def test_feed_text_files_parse(spark, tmp_path):
     parsed = R.parse_readings(lines).collect()
     assert sorted(r.sensor_id for r in parsed) == ["s1", "s2"]
     assert [r.reason for r in R.reading_line_rejects(lines).collect()] == ["bad_value"]
+
+
+def test_twelve_hour_clock_takes_the_time_nearer_to_arrival(spark):
+    day = datetime(2026, 3, 2)
+    # Written hour, hour of arrival, hour meant.  Invented; 18 o'clock is equally far from noon and midnight.
+    cases = [(12, 1, 0), (12, 11, 12), (1, 2, 1), (1, 12, 13), (11, 23, 23), (12, 6, 0), (11, 0, 11), (0, 14, 0), (15, 1, 15)]
+    rows = [(i, day + timedelta(hours=came), f"a,true,humidity,1,2026-03-02 {hour:02}:00:00") for i, (hour, came, _) in enumerate(cases)]
+    found = R.twelve_hour_readings(feed(spark, [*rows, (99, day, "too,short")])).orderBy("offset").collect()
+    assert [r.event_time.hour for r in found] == [hour for *_, hour in cases]
+    assert all(r.event_time.date() == day.date() for r in found)
+
+
+def test_readings_count_where_the_sensor_stood(spark):
+    # The second load was made after the third, which replaces it from the start.
+    stays = spark.createDataFrame([("a", 1, datetime(2026, 3, 1), "h1"), ("a", 2, datetime(2026, 3, 5), "h2"), ("a", 3, datetime(2026, 3, 4), "h3"),
+                                   ("b", 1, datetime(2026, 3, 1), "")], "sensor_id string, from_load int, valid_from timestamp, hive string")
+    stays = stays.withColumns({"wing": F.lit("w"), "floor": F.lit("1")})
+    lines = [f"{s},true,humidity,1,2026-03-0{d} 00:00:00" for s, d in (("a", 1), ("a", 3), ("a", 4), ("a", 6), ("b", 2), ("c", 2))]
+    lines.append("a,true,humidity,1,2026-02-28 23:59:59")
+    placed = R.place_readings(R.parse_readings(feed(spark, lines)), stays).orderBy("offset").collect()
+    assert [r.hive for r in placed] == ["h1", "h1", "h3", "h3", "", None, None]
+
+
+def test_floors_weigh_every_reading_the_same(spark, scratch):
+    lines = feed(spark, [f"{s},true,temperature,{v},2026-03-02 10:00:00" for s, v in (("a", 1), ("a", 3), ("b", 8), ("unknown", 99))])
+    inventory = inventory_lines(spark, [(i, 1, f"v,{s},,,,,temperature,2,{wing},7,1,1") for i, (s, wing) in enumerate([("a", "N"), ("b", "S")])])
+    assert jobs.floor_windows_job(spark, lines, inventory, f"{scratch}/floors") == 1
+    rows = read_stored(spark, f"{scratch}/floors").collect()
+    assert len(rows) == 10 and {(r.hive, r.floor, r.sensors, r.min_temperature, r.max_temperature, r.avg_temperature, r.avg_humidity)
+                                for r in rows} == {("7", "2", 2, 1.0, 8.0, 4.0, None)}

@@ -77,6 +77,9 @@ CHECKED = {
     "sensor_last_values": ref.SENSOR_LAST_VALUES_SQL,
     "sensor_hive_deviation": ref.SENSOR_HIVE_DEVIATION_SQL,
     "sensor_placement_history": ref.SENSOR_PLACEMENT_HISTORY_SQL,
+    "floor_window_stats": ref.FLOOR_WINDOW_STATS_SQL,
+    "window_stats_expiry": ref.WINDOW_STATS_EXPIRY_SQL,
+    "sensor_alarms": ref.SENSOR_ALARMS_SQL,
 }
 ORDERED = {"sensors_by_hive", "sensors_by_type", "sensors_by_id", "sensors_by_geolocation",
            "search_limit", "search_compound", "search_demo_hive", "search_demo_radius"}

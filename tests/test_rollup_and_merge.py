@@ -213,3 +213,24 @@ def test_upsert_reads_only_exact_touched_partitions(spark, scratch):
     got = sorted((r.reading_time, r.min_humidity, r.max_humidity) for r in scan_window_stats(spark, table).collect())
     assert got == [(datetime(2026, 3, 2, 10, 5), 1.0, 9.0), (datetime(2026, 3, 2, 11, 5), 2.0, None),
                    (datetime(2026, 3, 3, 10, 5), 3.0, None), (datetime(2026, 3, 3, 11, 5), None, 8.0)]
+
+
+def test_old_windows_go_only_if_the_daily_table_has_them(spark, scratch):
+    nan = float("nan")
+    day = lambda d, hour=0: datetime(2026, 3, d, hour)
+    windows = window_rows(spark, [
+        ("done", None, day(1), *measures(min_humidity=1.0)), ("done", None, day(1, 23), *measures(max_movement=nan)),
+        ("partly", None, day(1), *measures(min_humidity=1.0)), ("partly", None, day(1, 5), *measures(max_movement=2.0)),
+        ("bare", None, day(1, 3), *measures()), ("missing", None, day(1), *measures(min_humidity=1.0)),
+        ("done", None, day(2), *measures(min_humidity=1.0))])
+    daily = daily_rows(spark, [("done", day(2), None, *measures(min_humidity=nan, max_movement=0.0)), ("bare", day(2), None, *measures()),
+                               ("done", day(3), None, *measures(min_humidity=1.0)), ("partly", day(2), None, *measures(min_humidity=1.0))])
+    write_window_stats(windows, f"{scratch}/windows", "overwrite")
+    write_daily_rollup(daily, f"{scratch}/daily", "overwrite")
+    kept = [("partly", day(1)), ("partly", day(1, 5)), ("missing", day(1)), ("done", day(2))]
+    source = f"{scratch}/windows"
+    for keep_days, target, left in ((4, "all", 7), (3, "some", 4), (3, "again", 4), (2, "more", 3)):
+        jobs.expire_window_stats(spark, source, f"{scratch}/daily", f"{scratch}/{target}", day(5, 10), keep_days)
+        source = f"{scratch}/{target}"
+        found = {(r.sensor_id, r.reading_time) for r in scan_window_stats(spark, source).collect()}
+        assert len(found) == left and (left == 7 or found <= set(kept))

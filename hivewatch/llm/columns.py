@@ -67,6 +67,15 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small(df: DataFrame, most: int = 32 << 20) -> DataFrame:
+    """``df``, which must be ``cut``, marked for broadcast if its rows take at most ``most`` bytes as text.
+
+    What joins it then keeps its place, however many rows share a key.  A larger ``df`` is shuffled.
+    """
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= most else df
+
+
 def by_bytes(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose last column, of texts or lists, holds at most ``most`` bytes or items.
 

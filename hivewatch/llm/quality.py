@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hivewatch.llm.columns import WHITE, cut, let, once, words
+from hivewatch.llm.columns import WHITE, cut, let, once, small, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8          # words of a repeated passage; a power of two
@@ -121,7 +121,7 @@ def _factored(groups: DataFrame) -> DataFrame:
             done = sum((F.col(f"_l{i}{k}") * F.col(f"_l{j}{k}") for k in range(j)), F.lit(0.0))
             groups = groups.withColumn(f"_l{i}{j}", (F.col(f"_c{i}{j}") - done) / F.col(f"_l{j}{j}"))
     kept = [c for c in groups.columns if not c.startswith("_c")]
-    return cut(groups.select(*kept))
+    return small(cut(groups.select(*kept)))
 
 
 def robust_estimates(vectors: DataFrame, steps: int = 2) -> DataFrame:
@@ -129,7 +129,8 @@ def robust_estimates(vectors: DataFrame, steps: int = 2) -> DataFrame:
 
     Starts from medians and quartiles, then repeatedly refits mean and covariance to the
     half of the group nearest to the last estimate.  Each step can only shrink the
-    determinant.  All documents take part in every step.
+    determinant.  All documents take part in every step.  They stay where they are: only partial
+    results and the estimates, one row per group, move.
     """
     quartiles = vectors.groupBy("_group").agg(*[
         F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(f"_q{i}") for i, x in enumerate(_X)])
@@ -139,7 +140,7 @@ def robust_estimates(vectors: DataFrame, steps: int = 2) -> DataFrame:
     estimate = _factored(start)
     for _ in range(steps):
         placed = vectors.join(estimate, "_group").select("_group", *_X, _distance().alias("_d"))
-        reach = placed.groupBy("_group").agg(F.percentile_approx("_d", COVERAGE).alias("_reach"))
+        reach = small(cut(placed.groupBy("_group").agg(F.percentile_approx("_d", COVERAGE).alias("_reach"))))
         inner = placed.join(reach, "_group").where("_d <= _reach")
         estimate = _factored(inner.groupBy("_group").agg(
             *[F.avg(x).alias(f"_m{i}") for i, x in enumerate(_X)],

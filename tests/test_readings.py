@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from hivewatch.operators import readings as R
 from hivewatch.operators import windows as W
+from hivewatch.operators.merge import merge_by_version
 from hivewatch.plans import jobs
-from hivewatch.sources.tables import read_stored
+from hivewatch.schemas import MEASURES, VERSIONED_STATS_SCHEMA, WINDOW_COLUMNS, WINDOW_KEY
+from hivewatch.sources.tables import read_stored, to_instants
 from tests.builders import feed, inventory_lines
+from tests.rows import assert_same_rows
 
 # Invented feed lines around midnight: three layouts, an unknown metric, a bad value, a short line.
 MIDNIGHT_LINES = [
@@ -101,6 +104,27 @@ def test_long_form_windows_agree_with_wide_row(spark):
             assert wide[(r.sensor_id, r.reading_time)][f"{name}_{r.metric}"] == r[f"{name}_value"]
 
 
+@pytest.mark.parametrize("length,slide", [("6 minutes", "2 minutes"), ("90 seconds", "30 seconds"), ("3 minutes", "2 minutes")])
+def test_long_form_windows_of_any_length(spark, length, slide):
+    readings = R.parse_readings(feed(spark, MIDNIGHT_LINES))
+    wide = W.window_stats(readings, length, slide).collect()
+    for name, op in (("min", W.window_min), ("max", W.window_max), ("avg", W.window_avg)):
+        got = {(r.sensor_id, r.metric, r.reading_time): r[f"{name}_value"] for r in op(readings, length, slide).collect()}
+        assert got == {(r.sensor_id, m, r.reading_time): r[f"{name}_{m}"] for r in wide for m in W.METRICS if r[f"{name}_{m}"] is not None}
+
+
+def _shuffles_copies(df):
+    """Whether rows are shuffled after they were copied into their windows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" in plan[:plan.index("explode(sequence")]
+
+
+def test_copies_in_windows_are_not_shuffled(spark):
+    readings = R.parse_readings(feed(spark, MIDNIGHT_LINES))
+    for op in (W.window_avg, W.window_stats_by_minute):
+        assert not _shuffles_copies(op(readings))
+
+
 def test_reading_dedup_keeps_first_arrival(spark):
     lines = feed(spark, ["a", "b", "a", "", "a\r", ""])
     got = {r.line: (r.offset, r.copies) for r in R.reading_dedup(lines).collect()}

@@ -125,6 +125,12 @@ def test_copies_in_windows_are_not_shuffled(spark):
         assert not _shuffles_copies(op(readings))
 
 
+def test_merge_takes_windows_as_they_are_dealt(spark):
+    stored = to_instants(spark.createDataFrame([], VERSIONED_STATS_SCHEMA), VERSIONED_STATS_SCHEMA)
+    windows = W.window_stats_by_minute(R.parse_readings(feed(spark, MIDNIGHT_LINES)))
+    assert not _shuffles_copies(merge_by_version(stored, windows, WINDOW_KEY, MEASURES, carried=("is_active",)))
+
+
 def test_reading_dedup_keeps_first_arrival(spark):
     lines = feed(spark, ["a", "b", "a", "", "a\r", ""])
     got = {r.line: (r.offset, r.copies) for r in R.reading_dedup(lines).collect()}

@@ -131,6 +131,21 @@ def test_merge_takes_windows_as_they_are_dealt(spark):
     assert not _shuffles_copies(merge_by_version(stored, windows, WINDOW_KEY, MEASURES, carried=("is_active",)))
 
 
+def test_repair_reads_the_feed_once_and_finds_all_windows(spark):
+    # Invented feed: every seventh reading is late, by up to half an hour; some are of unknown metrics.
+    start = datetime(2026, 3, 2, 23, 30)
+    lines = [f"s{i % 3},true,{('humidity', 'movement', 'battery')[i % 5 % 3]},{i},"
+             f"{start + timedelta(seconds=20 * i - (i % 7 == 0) * 60 * (i % 31))}" for i in range(200)]
+    readings = R.parse_readings(feed(spark, lines))
+    repaired = R.windows_to_repair(readings)
+    assert "substring_index" not in repaired._jdf.queryExecution().executedPlan().toString()
+    late = readings.join(R.late_readings(readings).select("offset"), "offset", "left_semi")
+    keys = {(r.sensor_id, r.reading_time) for r in W.window_stats(late).collect()}
+    expected = [tuple(r) for r in W.window_stats(readings).collect() if (r.sensor_id, r.reading_time) in keys]
+    assert keys
+    assert_same_rows([tuple(r[c] for c in WINDOW_COLUMNS) for r in repaired.collect()], expected)
+
+
 def test_reading_dedup_keeps_first_arrival(spark):
     lines = feed(spark, ["a", "b", "a", "", "a\r", ""])
     got = {r.line: (r.offset, r.copies) for r in R.reading_dedup(lines).collect()}

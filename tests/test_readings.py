@@ -121,7 +121,7 @@ def _shuffles_copies(df):
 
 def test_copies_in_windows_are_not_shuffled(spark):
     readings = R.parse_readings(feed(spark, MIDNIGHT_LINES))
-    for op in (W.window_max, W.window_avg, W.window_stats_by_minute):
+    for op in (W.window_min, W.window_max, W.window_avg, W.window_stats_by_minute):
         assert not _shuffles_copies(op(readings))
 
 

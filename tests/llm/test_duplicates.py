@@ -1,6 +1,9 @@
+import os
+
 from pyspark.sql import functions as F
 
 from hivewatch.llm import setsketch
+from hivewatch.llm.columns import CLEANUP, cut
 from hivewatch.llm.setsketch import drop_near_duplicates, near_duplicates
 from hivewatch.llm.substrings import remove_repeats
 from tests.llm.rows import corpus, documents, prose
@@ -62,3 +65,17 @@ def test_chains_of_links_stay_whole_when_bands_are_cut_into_blocks(spark, monkey
     assert len(set(smallest)) == 2
     rows = near_duplicates(documents(spark, texts), size=2).collect()
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(smallest))
+
+
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {name for top in folders for _, _, names in os.walk(str(top)) for name in names if name.startswith("shuffle_")}
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before, setting = shuffle_files(spark), spark.conf.get(CLEANUP, None)
+    stored = cut(counts)
+    assert not shuffle_files(spark) - before
+    assert spark.conf.get(CLEANUP, None) == setting
+    assert sorted(stored.collect()) == sorted(counts.collect())

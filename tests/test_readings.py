@@ -146,6 +146,26 @@ def test_repair_reads_the_feed_once_and_finds_all_windows(spark):
     assert_same_rows([tuple(r[c] for c in WINDOW_COLUMNS) for r in repaired.collect()], expected)
 
 
+@pytest.mark.parametrize("slices", [1, 60, R.SLICES])
+def test_late_minutes_put_only_open_slices_in_order(spark, monkeypatch, slices):
+    # Invented feed: a few readings are late, most lines follow each other by seconds; offsets start below zero.
+    start = datetime(2026, 3, 2, 12, 0)
+    lines = [(50 * i - 9_000, start, f"s{i % 4},true,{('humidity', 'battery')[i % 9 == 0]},1,"
+              f"{start + timedelta(seconds=5 * i - (i % 10 == 0) * (100 + i))}") for i in range(600)]
+    readings = R.parse_readings(feed(spark, lines))
+    ordered, late_rows = [], R._late_rows
+    monkeypatch.setattr(R, "SLICES", slices)
+    monkeypatch.setattr(R, "_late_rows", lambda rows, lateness: ordered.append(rows.count()) or late_rows(rows, lateness))
+    got = {tuple(r) for r in R._late_minutes(readings, 120).collect()}
+    expected, front = set(), start
+    for r in readings.sort("offset").collect():
+        if r.event_time < front - timedelta(minutes=2) and r.metric == "humidity":
+            expected.add((r.sensor_id, r.event_time.replace(second=0)))
+        front = max(front, r.event_time)
+    assert got == expected and expected
+    assert ordered == [600] if slices == 1 else ordered[0] < 300
+
+
 def test_reading_dedup_keeps_first_arrival(spark):
     lines = feed(spark, ["a", "b", "a", "", "a\r", ""])
     got = {r.line: (r.offset, r.copies) for r in R.reading_dedup(lines).collect()}

op1_collision_counting: count collisions at few radii, score each vector once

Symptom: The nearest-vector search used far more Python time than its vectors need.
Evidence: For each query the search widened its radius about nine times, and each time it scored all candidates again. These scores and the counting took most of a block's time; turning vectors into Python lists took an eighth.
Fix: A larger radius only adds candidates, so the search begins at the radius where the query before ended and takes two or three steps. A vector is scored once for a query. Collisions are counted on whole arrays, and vectors are read without Python lists. Candidates and scores are the same.
Effect: at 0.6 GB of input CPU 240 -> 161 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8974 -> 4424 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 343 -> 188 s, peak JVM execution memory of a task 181 -> 181 MB; with hot keys, at 0.6 GB of input CPU 180 -> 149 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ def _usable(vector: Column) -> Column:
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors, one for each id: of several, the first in order of their components."""
     ids = table["id"].to_numpy()
-    vectors = np.array(table["vector"].to_pylist(), np.float64).reshape(len(ids), -1)
+    vectors = pc.list_flatten(table["vector"]).to_numpy().astype(np.float64).reshape(len(ids), -1)
     order = np.argsort(ids, kind="stable")
     if len(np.unique(ids)) < len(ids):
         order = np.lexsort((*vectors.T[::-1], ids))
@@ -33,45 +34,58 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _search_block(queries: pa.Table, vectors: pa.Table, nearest: int) -> pa.Table:
-    """Each query's nearest vectors of one block."""
+    """Each query's nearest vectors of one block.
+
+    A query's answer is that of the least radius within which enough candidates lie.  A larger radius
+    only adds candidates, so the search may begin anywhere; it does where the query before ended.
+    """
     found: list[tuple] = []
     if queries.num_rows and vectors.num_rows:
         (query_ids, asked), (ids, given) = _matrix(queries), _matrix(vectors)
         lengths, asked_lengths = (np.sqrt((m * m).sum(axis=1)) for m in (given, asked))
-        # Not the usual order of a product, so that equal vectors get equal scores.
-        score = lambda q, rows: (given[rows] * asked[q]).sum(axis=1) / (lengths[rows] * asked_lengths[q])
         axes = np.random.default_rng(3).standard_normal((PROJECTIONS, given.shape[1]))
         lines = axes @ (given / lengths[:, None]).T
-        order = np.argsort(lines, axis=1, kind="stable").astype(np.int32)
+        order = np.argsort(lines, axis=1, kind="stable")
         lines = np.take_along_axis(lines, order, axis=1)
+        # Each vector's place on every line.  The smallest type that holds it is the fastest to compare.
+        places = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(places, order, np.arange(len(ids), dtype=places.dtype)[None], axis=1)
         centres = axes @ (asked / asked_lengths[:, None]).T
-        counts = np.zeros((len(query_ids), len(ids)), np.uint8)
-        low = high = np.array([np.searchsorted(line, c) for line, c in zip(lines, centres)])
-        open_queries, best = np.arange(len(query_ids)), [None] * len(query_ids)
-        radius = FIRST_RADIUS
-        while len(open_queries):
-            # The windows widen around the queries; only what they gain is counted.
-            last = radius > 2
-            width = np.inf if last else HALF_WIDTH * radius
-            wider = [np.array([np.searchsorted(line, c + side * width) for line, c in zip(lines, centres)])
-                     for side in (-1, 1)]
-            left = []
-            for q in open_queries:
-                gained = [order[p, a:b] for p in range(PROJECTIONS) for a, b in (
-                    (wider[0][p, q], low[p, q]), (high[p, q], wider[1][p, q])) if a < b]
-                if gained:
-                    counts[q] += np.bincount(np.concatenate(gained), minlength=len(ids)).astype(np.uint8)
-                rows = np.flatnonzero((counts[q] >= COLLISIONS * PROJECTIONS) & (ids != query_ids[q]))
-                scores = score(q, rows)
-                top = np.lexsort((ids[rows], -scores))[:nearest]
-                # All within the radius have been found once as many as asked for are.
-                if last or len(top) == nearest and 2 - 2 * scores[top[-1]] <= radius * radius:
-                    best[q] = (ids[rows[top]], scores[top])
-                else:
-                    left.append(q)
-            low, high, open_queries = *wider, np.array(left, np.int64)
-            radius *= GROWTH
-        found = [(query_ids[q], i, s) for q, (i_s, s_s) in enumerate(best) for i, s in zip(i_s, s_s)]
+        radii = [FIRST_RADIUS]
+        while radii[-1] <= 2:
+            radii.append(radii[-1] * GROWTH)
+        widths = [HALF_WIDTH * radius for radius in radii[:-1]] + [np.inf]
+        low, high = (np.array([[np.searchsorted(line, c + side * width) for line, c in zip(lines, centres)] for width in widths],
+                              places.dtype) for side in (-1, 1))
+
+        def search(q: int, step: int, scores: np.ndarray) -> tuple[np.ndarray, bool]:
+            """The nearest candidates at a radius, and whether they are enough.  ``scores`` keeps what is known."""
+            inside = (places >= low[step, :, q, None]) & (places < high[step, :, q, None])
+            counts = inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+            rows = np.flatnonzero((counts >= COLLISIONS * PROJECTIONS) & (ids != query_ids[q]))
+            new = rows[np.isnan(scores[rows])]
+            # Not the usual order of a product, so that equal vectors get equal scores.
+            products = given.take(new, axis=0)
+            products *= asked[q]
+            scores[new] = products.sum(axis=1) / (lengths[new] * asked_lengths[q])
+            if len(rows) > nearest:     # Only the best and their equals need to be sorted.
+                rows = rows[~(-scores[rows] > np.partition(-scores[rows], nearest - 1)[nearest - 1])]
+            top = rows[np.lexsort((ids[rows], -scores[rows]))[:nearest]]
+            return top, step == len(radii) - 1 or len(top) == nearest and 2 - 2 * scores[top[-1]] <= radii[step] * radii[step]
+
+        step = 0
+        for q, query_id in enumerate(query_ids):
+            scores = np.full(len(ids), np.nan)
+            top, enough = search(q, step, scores)
+            while enough and step:
+                fewer, still_enough = search(q, step - 1, scores)
+                if not still_enough:
+                    break
+                top, step = fewer, step - 1
+            while not enough:
+                step += 1
+                top, enough = search(q, step, scores)
+            found += [(query_id, ids[i], scores[i]) for i in top]
     columns = list(zip(*found)) if found else [()] * 3
     return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
                      "score": pa.array(columns[2], pa.float64())})

@@ -3,8 +3,9 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 
-from hivewatch.llm.neighbours import nearest_vectors
+from hivewatch.llm.neighbours import _search_block, nearest_vectors
 from hivewatch.llm.pages import ADJACENT, SIBLING, extract_text, main_text, minimum_cut, text_blocks
 
 PAGE = """<html><head><title>T</title><script>if (a<b) "</p>";</script></head><body>
@@ -99,3 +100,20 @@ def test_pages_cut_off_inside_a_tag_are_read_at_once():
 def test_blocks_of_different_parents_are_not_siblings():
     blocks = text_blocks("<div><p>a</p></div><div><p>b</p></div><div><p>c</p><p>d</p></div>")
     assert [b.near for b in blocks] == [{}, {0: ADJACENT}, {1: ADJACENT}, {2: ADJACENT + SIBLING}]
+
+
+def test_a_query_counts_collisions_at_few_radii(monkeypatch):
+    # Groups of close vectors among scattered ones, so that queries end at very different radii.
+    rng = np.random.default_rng(11)
+    vectors = rng.standard_normal((600, 16))
+    vectors[:200] = np.repeat(vectors[:20], 10, axis=0) + 0.02 * rng.standard_normal((200, 16))
+    table = pa.table({"id": np.arange(600), "vector": pa.array(vectors.tolist())})
+    mixed, scattered = table.take(rng.permutation(600)[:60]), table.slice(300, 60)
+    alone = [_search_block(mixed.slice(i, 1), table, 5) for i in range(60)]
+    together = _search_block(mixed, table, 5)
+    assert together.sort_by([("query_id", "ascending")]).to_pylist() == sorted(
+        (row for t in alone for row in t.to_pylist()), key=lambda row: row["query_id"])
+    counted, find = [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda x: counted.append(1) or find(x))
+    _search_block(scattered, table, 5)
+    assert len(counted) < 4 * 60
